@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tradewind.functions import avro_codec
 from tradewind.schemas import AVRO_ENVELOPE_SCHEMA_JSON, ENVELOPE
@@ -52,7 +53,7 @@ def _encode_batch(envelopes: pa.Array) -> pa.Array:
 
 
 _decode_udf = F.arrow_udf(_decode_batch, ENVELOPE)
-_encode_udf = F.arrow_udf(_encode_batch, "binary")
+_encode_udf = F.arrow_udf(_encode_batch, BinaryType())
 
 
 def _native_avro(spark: SparkSession | None) -> bool:

@@ -23,8 +23,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC).parquet(path)
 
 
+def stream_path(path: str) -> str:
+    """The file stream source lists folders; a single Parquet file is addressed as a one-file glob."""
+    if os.path.isfile(path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_topic_stream(spark: SparkSession, path: str | None = None, kafka: dict | None = None, max_files: int | None = None) -> DataFrame:
-    """A streaming topic: a Parquet topic folder, or Kafka when ``kafka`` options are given."""
+    """A streaming topic: a Parquet topic folder (or file), or Kafka when ``kafka`` options are given."""
     if kafka:
         reader = spark.readStream.format("kafka")
         for k, v in kafka.items():
@@ -33,7 +40,7 @@ def read_topic_stream(spark: SparkSession, path: str | None = None, kafka: dict
     reader = spark.readStream.schema(TOPIC)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 def decode(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
