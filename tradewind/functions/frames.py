@@ -24,6 +24,23 @@ MISSING_DATA = "missing_data"
 MISSING_TYPE = "missing_type"
 BAD_TYPE = "bad_type"
 
+# Fast path: the merged JSON schema of a clean frame. Merging the elements of
+# ``data`` keeps any type conflict visible (it becomes VARIANT), so a line whose
+# schema matches this pattern satisfies every frame rule; other lines take the
+# field-by-field check.
+_NUM = r"(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)"
+_END = r"(?:, |(?=>))"
+_TRADE = (
+    r"OBJECT<"
+    rf"(?:c: (?:ARRAY<(?:STRING|VOID)>|VOID){_END})?"
+    rf"(?:p: {_NUM}{_END})?"
+    rf"(?:s: (?:STRING|VOID){_END})?"
+    rf"(?:t: (?:BIGINT|VOID){_END})?"
+    rf"(?:v: {_NUM})?"
+    r">"
+)
+CLEAN_FRAME_SCHEMA = rf"^OBJECT<data: (?:VOID|ARRAY<VOID>|ARRAY<{_TRADE}>), type: (?:STRING|VOID)>$"
+
 _SCALAR_JSON = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\s*$"
 
 
@@ -108,6 +125,7 @@ def reject_reason(value, v: Column | None = None) -> Column:
     type_ok = _is_null_or(type_, kind(type_) == "STRING")
     return (
         F.when(~(is_complete_json(value, v) & is_object(v)), F.lit(NOT_JSON))
+        .when(kind(v).rlike(CLEAN_FRAME_SCHEMA), F.lit(None).cast("string"))
         .when(data.isNull(), F.lit(MISSING_DATA))
         .when(type_.isNull(), F.lit(MISSING_TYPE))
         .when(~(data_ok & type_ok), F.lit(BAD_TYPE))

@@ -46,9 +46,23 @@ def load_frames_skip_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     return good
 
 
-def quarantine(spark: SparkSession, frames: DataFrame, target: str, run_id: str) -> None:
+def validated(spark: SparkSession, frames: DataFrame, folder: str) -> DataFrame:
+    """Every line with its reject reason and, when accepted, its typed envelope; parsed once and written."""
+    from tradewind.functions import frames as J
+
+    checked = frame_audit.with_reason(frames).select(
+        "frame_no", "source_file", "value", "reason",
+        F.when(F.col("reason").isNull(), J.envelope_data(F.col("_v"))).alias("data"),
+        F.when(F.col("reason").isNull(), J.envelope_type(F.col("_v"))).alias("type"),
+    )
+    staged = job_folder(spark, "validated_frames", folder)
+    checked.write.mode("overwrite").parquet(staged)
+    return spark.read.parquet(staged)
+
+
+def quarantine(checked: DataFrame, target: str, run_id: str) -> None:
     """Write rejected lines with their reason, replacing an earlier quarantine of the same run."""
-    rejected = frame_audit.with_reason(frames).filter(F.col("reason").isNotNull()).select(
+    rejected = checked.filter(F.col("reason").isNotNull()).select(
         "frame_no", "source_file", "value", "reason", F.lit(run_id).alias("run_id")
     )
     overwrite_partitions(rejected, target, ["run_id"])
@@ -56,9 +70,9 @@ def quarantine(spark: SparkSession, frames: DataFrame, target: str, run_id: str)
 
 def backfill_detail_from_frames(spark: SparkSession, folder: str, run_id: str = "backfill") -> DataFrame:
     """Detail rows straight from accepted frames, appended idempotently per backfill run."""
-    frames = _frames(spark, folder)
-    quarantine(spark, frames, job_folder(spark, "frame_quarantine", folder), run_id)
-    env = frame_audit.accepted_envelopes(frames, ["frame_no"])
+    checked = validated(spark, _frames(spark, folder), folder)
+    quarantine(checked, job_folder(spark, "frame_quarantine", folder), run_id)
+    env = checked.filter(F.col("reason").isNull()).select("frame_no", "data", "type")
     rows = explode_trades(env, ["frame_no"]).select(
         "frame_no",
         F.col("position").cast("int").alias("position"),
@@ -87,9 +101,9 @@ def land_frames_to_topic(spark: SparkSession, folder: str, topic_path: str | Non
     A ledger of landed ``frame_no`` values beside the topic makes the landing
     idempotent: a re-run appends only frames not landed before.
     """
-    frames = _frames(spark, folder)
-    quarantine(spark, frames, job_folder(spark, "frame_quarantine", folder), "landing")
-    encoded = encode_accepted_frames(frames)
+    checked = validated(spark, _frames(spark, folder), folder)
+    quarantine(checked, job_folder(spark, "frame_quarantine", folder), "landing")
+    encoded = topic_io.encode(checked.filter(F.col("reason").isNull()).select("frame_no", "data", "type"), ["frame_no"])
     if topic_path is None:
         topic_path = job_folder(spark, "landed_topic", folder)
     ledger = topic_path.rstrip("/") + "_landed_frames"

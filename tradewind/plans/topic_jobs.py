@@ -127,9 +127,11 @@ def subscription_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _batched_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades tagged with their trigger batch, decoded once into a table the later steps read."""
     records = triggers.with_trigger_batch(_records(spark, folder), TRIGGER_SECONDS)
     rows = _trades(records, ["partition", "offset", "batch"])
-    return rows.select(
+    staged = job_folder(spark, "batched_trades", folder)
+    rows.select(
         "partition",
         "offset",
         F.col("position").cast("int").alias("position"),
@@ -139,7 +141,8 @@ def _batched_trades(spark: SparkSession, folder: str) -> DataFrame:
         F.col("trade.p").alias("price"),
         F.col("trade.v").alias("volume"),
         epoch_millis_to_timestamp(F.col("trade.t")).alias("trade_timestamp"),
-    )
+    ).write.mode("overwrite").parquet(staged)
+    return spark.read.parquet(staged)
 
 
 def summary_replay(spark: SparkSession, folder: str) -> DataFrame:

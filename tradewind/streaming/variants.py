@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,24 +107,33 @@ def start_summary_append(spark: SparkSession, settings: StreamSettings, sink: st
     return _trigger(w, settings, settings.summary_trigger).start()
 
 
+RETRY_BUCKETS = 64
+
+
 def _drop_retries(window_ms: int):
     def run(key, pdfs, state: GroupState):
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
-        for pdf in pdfs:
-            pdf = pdf.sort_values("offset", kind="stable")
-            ts = pdf["_ms"].tolist()
+        seen = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        parts = [pdf for pdf in pdfs if len(pdf)]
+        if parts:
+            pdf = pd.concat(parts).sort_values("offset", kind="stable")
             keep = []
-            for t in ts:
+            for v, t in zip(pdf["value"].tolist(), pdf["_ms"].tolist()):
+                last = seen.get(v)
                 keep.append(last is None or t - last > window_ms)
-                last = t if last is None else max(last, t)
+                seen[v] = t if last is None else max(last, t)
             out = pdf[keep]
             if len(out):
                 yield out[["topic", "partition", "offset", "timestamp"]]
-        state.update((last,))
-        state.setTimeoutTimestamp(int(last) + window_ms)
+        if seen:
+            # Broker time never decreases within a partition, so copies older than
+            # the newest record by more than the window can no longer match.
+            newest = max(seen.values())
+            seen = {v: t for v, t in seen.items() if newest - t <= window_ms}
+            state.update((list(seen.keys()), list(seen.values())))
+            state.setTimeoutTimestamp(int(newest) + window_ms)
 
     return run
 
@@ -131,17 +141,21 @@ def _drop_retries(window_ms: int):
 def retry_free_records(records: DataFrame, window_seconds: int = 10) -> DataFrame:
     """Drop records whose payload repeats a lower-offset record of the partition at most ``window_seconds`` earlier.
 
-    State per (partition, payload) is the latest broker time seen; it expires
-    once the broker-time watermark passes it by the window.
+    Records are grouped by (partition, payload hash bucket), so one state
+    call handles many payloads; the state of a bucket maps each payload seen
+    in the last window to its latest broker time, and expires once the
+    broker-time watermark passes the bucket's newest record by the window.
     """
     ms = window_seconds * 1000
-    keyed = records.withColumn("_ms", F.floor(F.unix_micros("timestamp") / 1000).cast("bigint")).withWatermark(
-        "timestamp", f"{window_seconds} seconds"
+    keyed = (
+        records.withColumn("_ms", F.floor(F.unix_micros("timestamp") / 1000).cast("bigint"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(RETRY_BUCKETS)))
+        .withWatermark("timestamp", f"{window_seconds} seconds")
     )
-    return keyed.groupBy("partition", "value").applyInPandasWithState(
+    return keyed.groupBy("partition", "_bucket").applyInPandasWithState(
         _drop_retries(ms),
         "topic string, partition int, offset bigint, timestamp timestamp",
-        "last_ms long",
+        "payloads array<binary>, last_ms array<bigint>",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
