@@ -250,6 +250,96 @@ l AS (SELECT *, lag("offset") OVER w AS prev_offset, lag(timestamp) OVER w AS pr
 SELECT topic, partition, "offset", prev_offset AS original_offset, (epoch_us(timestamp) - epoch_us(prev_ts)) // 1000 AS delay_ms
 FROM l WHERE value = prev_value"""
 
+CLOSES = f"""closes AS (SELECT symbol, {MINUTE.format(c="trade_timestamp")} AS minute, arg_max(price, (trade_timestamp, price)) AS close
+      FROM clean WHERE symbol IS NOT NULL AND trade_timestamp IS NOT NULL AND price > 0 GROUP BY 1, 2)"""
+
+REALIZED_VOLATILITY_HOURLY = _with_clean(CLOSES + f""",
+r AS (SELECT symbol, {HOUR.format(c="minute")} AS hour,
+        ln(close / lag(close) OVER (PARTITION BY symbol, {HOUR.format(c="minute")} ORDER BY minute)) AS r FROM closes)
+SELECT symbol, hour, count(r) AS returns, stddev_samp(r) AS volatility FROM r WHERE r IS NOT NULL
+GROUP BY symbol, hour HAVING count(r) >= 2""")
+
+RETURN_CORRELATION = _with_clean("""
+counts AS (SELECT symbol, count(*) AS n FROM clean WHERE symbol IS NOT NULL GROUP BY symbol),
+top AS (SELECT symbol FROM counts ORDER BY n DESC, symbol ASC LIMIT 20),
+tclean AS (SELECT * FROM clean WHERE symbol IN (SELECT symbol FROM top)),
+""" + CLOSES.replace("FROM clean", "FROM tclean") + """,
+rets AS (SELECT symbol, minute,
+           CASE WHEN epoch_us(minute) - epoch_us(lag(minute) OVER w) = 60000000 THEN ln(close / lag(close) OVER w) END AS r
+         FROM closes WINDOW w AS (PARTITION BY symbol ORDER BY minute)),
+pairs AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b FROM top a JOIN top b ON a.symbol < b.symbol),
+j AS (SELECT x.symbol AS symbol_a, y.symbol AS symbol_b, x.r AS x, y.r AS y FROM rets x JOIN rets y
+      ON x.minute = y.minute AND x.symbol < y.symbol WHERE x.r IS NOT NULL AND y.r IS NOT NULL),
+st AS (SELECT symbol_a, symbol_b, count(*) AS n, corr(x, y) AS c, var_pop(x) AS vx, var_pop(y) AS vy FROM j GROUP BY 1, 2)
+SELECT p.symbol_a, p.symbol_b, coalesce(st.n, 0) AS n,
+  CASE WHEN st.n >= 3 AND st.vx > 0 AND st.vy > 0 THEN st.c END AS correlation
+FROM pairs p LEFT JOIN st USING (symbol_a, symbol_b)""")
+
+CROSS_EXCHANGE_SPREAD = f"""
+WITH crypto AS (SELECT DISTINCT symbol FROM symbol_directory WHERE kind = 'crypto'),
+last AS (SELECT symbol, {MINUTE.format(c="trade_timestamp")} AS minute, arg_max(price, (trade_timestamp, price)) AS lp
+         FROM detail_history WHERE trade_timestamp IS NOT NULL AND price > 0 AND contains(symbol, ':')
+           AND symbol IN (SELECT symbol FROM crypto) GROUP BY 1, 2),
+e AS (SELECT split_part(symbol, ':', 1) AS exchange, substr(symbol, strpos(symbol, ':') + 1) AS pair, minute, lp FROM last)
+SELECT pair, minute, count(DISTINCT exchange) AS exchanges,
+  arg_min(exchange, (-lp, exchange)) AS high_exchange, arg_min(exchange, (lp, exchange)) AS low_exchange,
+  max(lp) / min(lp) - 1 AS spread
+FROM e GROUP BY pair, minute HAVING count(DISTINCT exchange) >= 2"""
+
+OHLCV_1M_FILLED = _with_clean(f"""
+r AS (SELECT *, {MINUTE.format(c="trade_timestamp")} AS minute FROM clean
+      WHERE symbol IS NOT NULL AND trade_timestamp IS NOT NULL AND price IS NOT NULL),
+bars AS (SELECT symbol, minute, arg_min(price, (trade_timestamp, price)) AS open, max(price) AS high, min(price) AS low,
+           arg_max(price, (trade_timestamp, price)) AS close, coalesce(sum(volume), 0.0) AS volume, count(*) AS trades
+         FROM r GROUP BY symbol, minute),
+spans AS (SELECT symbol, min(minute) AS lo, max(minute) AS hi FROM bars GROUP BY symbol),
+grid AS (SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM spans),
+j AS (SELECT g.symbol, g.minute, b.open, b.high, b.low, b.close, b.volume, b.trades FROM grid g LEFT JOIN bars b USING (symbol, minute)),
+f AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY minute ROWS UNBOUNDED PRECEDING) AS carry FROM j)
+SELECT symbol, minute, coalesce(open, carry) AS open, coalesce(high, carry) AS high, coalesce(low, carry) AS low,
+  coalesce(close, carry) AS close, coalesce(volume, 0.0) AS volume, coalesce(trades, 0) AS trades, open IS NULL AS filled
+FROM f""")
+
+USD_NOTIONAL_ASOF = _with_clean("""
+quotes AS (SELECT symbol, min(currency) AS quote FROM symbol_directory GROUP BY symbol),
+fx AS (SELECT DISTINCT symbol FROM symbol_directory WHERE kind = 'forex'),
+rates AS (SELECT regexp_extract(substr(symbol, strpos(symbol, ':') + 1), '^(.*)_USD$', 1) AS quote, trade_timestamp AS ts, max(price) AS rate
+          FROM clean WHERE trade_timestamp IS NOT NULL AND price IS NOT NULL AND contains(symbol, ':')
+            AND symbol IN (SELECT symbol FROM fx) AND ends_with(substr(symbol, strpos(symbol, ':') + 1), '_USD')
+          GROUP BY 1, 2),
+t AS (SELECT c.symbol, c.trade_timestamp, c.price, c.volume, q.quote FROM clean c JOIN quotes q USING (symbol)
+      WHERE c.trade_timestamp IS NOT NULL AND c.price IS NOT NULL AND c.volume IS NOT NULL)
+SELECT t.symbol, t.trade_timestamp, t.price, t.volume, t.quote,
+  CASE WHEN t.quote IN ('USD', 'USDT', 'USDC') THEN 1.0 ELSE r.rate END AS rate,
+  t.price * t.volume * (CASE WHEN t.quote IN ('USD', 'USDT', 'USDC') THEN 1.0 ELSE r.rate END) AS usd_notional
+FROM t ASOF LEFT JOIN rates r ON t.quote = r.quote AND t.trade_timestamp >= r.ts""")
+
+CURRENCY_EDGES = """
+traded AS (SELECT DISTINCT symbol FROM detail_history WHERE symbol IS NOT NULL),
+listing AS (SELECT symbol, min(kind) AS kind, min(currency) AS currency FROM symbol_directory GROUP BY symbol),
+s AS (SELECT t.symbol, l.kind, l.currency, substr(t.symbol, strpos(t.symbol, ':') + 1) AS after
+      FROM traded t JOIN listing l USING (symbol) WHERE l.kind IN ('forex', 'crypto') AND contains(t.symbol, ':')),
+fx AS (SELECT split_part(after, '_', 1) AS a, substr(after, strpos(after, '_') + 1) AS b FROM s WHERE kind = 'forex' AND contains(after, '_')),
+cr AS (SELECT substr(after, 1, length(after) - length(currency)) AS a, currency AS b FROM s
+       WHERE kind = 'crypto' AND ends_with(after, currency) AND length(after) > length(currency)),
+und AS (SELECT a, b FROM fx UNION SELECT b, a FROM fx UNION SELECT a, b FROM cr UNION SELECT b, a FROM cr)"""
+
+CURRENCY_COMPONENTS = "WITH RECURSIVE " + CURRENCY_EDGES + """,
+reach(node, r) AS (SELECT a, a FROM und UNION SELECT reach.node, und.b FROM reach JOIN und ON reach.r = und.a),
+comp AS (SELECT node, min(r) AS component FROM reach GROUP BY node)
+SELECT node AS currency, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+CONVERSION_HOPS = "WITH RECURSIVE " + CURRENCY_EDGES + """,
+bfs(currency, hops) AS (
+  SELECT DISTINCT a, 0 FROM und WHERE a = 'USD'
+  UNION
+  SELECT und.b, bfs.hops + 1 FROM bfs JOIN und ON und.a = bfs.currency WHERE bfs.hops < 64
+),
+d AS (SELECT currency, min(hops) AS hops FROM bfs GROUP BY currency)
+SELECT d.currency, CAST(d.hops AS BIGINT) AS hops,
+  (SELECT min(n.currency) FROM und JOIN d n ON n.currency = und.b WHERE und.a = d.currency AND n.hops = d.hops - 1) AS via
+FROM d"""
+
 # Name -> reference SQL, for the jobs that have one.
 BY_QUERY = {
     "avg_notional": AVG_NOTIONAL,
@@ -281,4 +371,11 @@ BY_QUERY = {
     "topic_gaps": TOPIC_GAPS,
     "topic_offset_audit": TOPIC_OFFSET_AUDIT,
     "topic_retry_duplicates": TOPIC_RETRY_DUPLICATES,
+    "realized_volatility_hourly": REALIZED_VOLATILITY_HOURLY,
+    "return_correlation": RETURN_CORRELATION,
+    "cross_exchange_spread": CROSS_EXCHANGE_SPREAD,
+    "ohlcv_1m_filled": OHLCV_1M_FILLED,
+    "usd_notional_asof": USD_NOTIONAL_ASOF,
+    "currency_components": CURRENCY_COMPONENTS,
+    "conversion_hops": CONVERSION_HOPS,
 }
