@@ -208,3 +208,23 @@ def partition_detail_by_day(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder).withColumn("trade_date", utc_date("trade_timestamp"))
     overwrite_partitions(clean, target, ["trade_date"])
     return read_back(spark, target, clean.schema).select(*clean.columns)
+
+
+def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from tradewind.operators import profiles
+
+    return profiles.symbol_clusters(
+        _clean(spark, folder), _dir(spark, folder), staging=job_folder(spark, "symbol_profiles", folder)
+    )
+
+
+def trade_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from tradewind.operators import profiles
+
+    return profiles.trade_anomaly_scores(_clean(spark, folder))
+
+
+def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from tradewind.operators import profiles
+
+    return profiles.volume_forecast(_clean(spark, folder))
