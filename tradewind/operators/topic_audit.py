@@ -27,9 +27,9 @@ def distinct_offsets(records: DataFrame, *cols: str) -> DataFrame:
     return records.select(*_KEY, "offset", *cols).dropDuplicates([*_KEY, "offset"])
 
 
-def topic_gaps(records: DataFrame, gap_seconds: int = 60) -> DataFrame:
-    rows = distinct_offsets(records, "timestamp")
-    prev = with_previous(rows, _KEY, [F.col("offset")], ["offset", "timestamp"], _offset_bucket())
+def topic_gaps(offsets: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Gaps over ``distinct_offsets(records, "timestamp")`` rows."""
+    prev = with_previous(offsets, _KEY, [F.col("offset")], ["offset", "timestamp"], _offset_bucket())
     gap = millis_between("timestamp", "prev_timestamp")
     return (
         prev.filter(F.col("prev_offset").isNotNull())
@@ -46,10 +46,9 @@ def topic_gaps(records: DataFrame, gap_seconds: int = 60) -> DataFrame:
     )
 
 
-def topic_retry_duplicates(records: DataFrame) -> DataFrame:
-    """Records whose payload equals that of the next lower offset present in the partition."""
-    rows = distinct_offsets(records, "timestamp", "value")
-    prev = with_previous(rows, _KEY, [F.col("offset")], ["offset", "timestamp", "value"], _offset_bucket())
+def topic_retry_duplicates(offsets: DataFrame) -> DataFrame:
+    """Records whose payload equals that of the next lower offset present, over ``distinct_offsets(records, "timestamp", "value")``."""
+    prev = with_previous(offsets, _KEY, [F.col("offset")], ["offset", "timestamp", "value"], _offset_bucket())
     return prev.filter(F.col("prev_value").isNotNull() & (F.col("value") == F.col("prev_value"))).select(
         *_KEY,
         "offset",
@@ -62,6 +61,11 @@ def topic_offset_audit(records: DataFrame) -> DataFrame:
     per_offset = records.groupBy(*_KEY, "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("timestamp")
     )
+    return offset_audit_from_counts(per_offset)
+
+
+def offset_audit_from_counts(per_offset: DataFrame) -> DataFrame:
+    """The audit from ``(topic, partition, offset, copies, timestamp)``, one row per distinct offset."""
     prev = with_previous(per_offset, _KEY, [F.col("offset")], ["timestamp"], _offset_bucket())
     reversed_ = F.coalesce(F.col("timestamp") < F.col("prev_timestamp"), F.lit(False))
     stats = prev.groupBy(*_KEY).agg(

@@ -16,7 +16,7 @@ from tradewind.schemas import with_field
 from tradewind.operators import activity, bars, currency, directory, signals, sketches, summary
 from tradewind.operators.replays import without_replays
 from tradewind.sources import tables as T
-from tradewind.sources.sinks import overwrite_partitions, read_back
+from tradewind.sources.sinks import overwrite_partitions, read_back, staged
 from tradewind.functions.timecols import utc_date
 from tradewind.workspace import job_folder
 
@@ -29,6 +29,11 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return without_replays(_detail(spark, folder))
 
 
+def _clean_once(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The cleaned detail rows written once for jobs whose plans read them in more than one branch."""
+    return staged(_clean(spark, folder), job_folder(spark, f"{job}_clean_detail", folder))
+
+
 def _dir(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_table(spark, folder, T.DIRECTORY)
 
@@ -47,7 +52,7 @@ def ohlcv_1m(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ohlcv_1m_filled(spark: SparkSession, folder: str) -> DataFrame:
-    return bars.filled_minute_bars(_clean(spark, folder))
+    return bars.filled_minute_bars(_clean_once(spark, folder, "ohlcv_1m_filled"))
 
 
 def vwap_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,15 +81,15 @@ def realized_volatility_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.trade_returns(_clean(spark, folder))
+    return signals.trade_returns(_clean_once(spark, folder, "trade_returns"))
 
 
 def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.price_jumps(_clean(spark, folder), 0.05)
+    return signals.price_jumps(_clean_once(spark, folder, "price_jumps"), 0.05)
 
 
 def ewma_price(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.ewma_price(_clean(spark, folder), 0.1)
+    return signals.ewma_price(_clean_once(spark, folder, "ewma_price"), 0.1)
 
 
 def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +97,7 @@ def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.return_correlation(_clean(spark, folder), 20)
+    return signals.return_correlation(_clean_once(spark, folder, "return_correlation"), 20)
 
 
 def activity_by_kind_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +162,7 @@ def cross_exchange_spread(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def usd_notional_asof(spark: SparkSession, folder: str) -> DataFrame:
-    return currency.usd_notional_asof(_clean(spark, folder), _dir(spark, folder))
+    return currency.usd_notional_asof(_clean_once(spark, folder, "usd_notional_asof"), _dir(spark, folder))
 
 
 def summary_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,17 +219,17 @@ def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from tradewind.operators import profiles
 
     return profiles.symbol_clusters(
-        _clean(spark, folder), _dir(spark, folder), staging=job_folder(spark, "symbol_profiles", folder)
+        _clean_once(spark, folder, "symbol_clusters"), _dir(spark, folder), staging=job_folder(spark, "symbol_profiles", folder)
     )
 
 
 def trade_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     from tradewind.operators import profiles
 
-    return profiles.trade_anomaly_scores(_clean(spark, folder))
+    return profiles.trade_anomaly_scores(_clean_once(spark, folder, "trade_anomaly_scores"))
 
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from tradewind.operators import profiles
 
-    return profiles.volume_forecast(_clean(spark, folder))
+    return profiles.volume_forecast(_clean_once(spark, folder, "volume_forecast"))

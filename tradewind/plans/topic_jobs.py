@@ -13,7 +13,7 @@ from tradewind.operators import tickers, topic_audit, triggers
 from tradewind.operators.trades import conditions_json, explode_trades
 from tradewind.sources import tables as T
 from tradewind.sources import topic as topic_io
-from tradewind.sources.sinks import overwrite_partitions, read_back
+from tradewind.sources.sinks import overwrite_partitions, read_back, staged
 from tradewind.workspace import job_folder
 
 TRIGGER_SECONDS = 10
@@ -34,16 +34,24 @@ def decode_topic(spark: SparkSession, folder: str) -> DataFrame:
     return topic_io.decode(_records(spark, folder))
 
 
+def _offsets_once(spark: SparkSession, folder: str, job: str, *cols: str) -> DataFrame:
+    """Distinct (topic, partition, offset) records written once: the offset-ordered audits read them twice."""
+    return staged(topic_audit.distinct_offsets(_records(spark, folder), *cols), job_folder(spark, f"{job}_offsets", folder))
+
+
 def topic_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_audit.topic_gaps(_records(spark, folder), 60)
+    return topic_audit.topic_gaps(_offsets_once(spark, folder, "topic_gaps", "timestamp"), 60)
 
 
 def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_audit.topic_offset_audit(_records(spark, folder))
+    per_offset = _records(spark, folder).groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("timestamp")
+    )
+    return topic_audit.offset_audit_from_counts(staged(per_offset, job_folder(spark, "topic_offset_audit_offsets", folder)))
 
 
 def topic_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return topic_audit.topic_retry_duplicates(_records(spark, folder))
+    return topic_audit.topic_retry_duplicates(_offsets_once(spark, folder, "topic_retry_duplicates", "timestamp", "value"))
 
 
 def topic_throughput(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,3 +38,9 @@ def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts}{loc}")
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once and read it back, so a plan that uses it in several branches computes it once."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
