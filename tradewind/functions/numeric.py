@@ -20,5 +20,15 @@ def gcd(a: Column, b: Column) -> Column:
 
 
 def array_gcd(values: Column) -> Column:
-    """Greatest common divisor of an array of positive bigints (0 for empty)."""
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: gcd(acc, x))
+    """Greatest common divisor of an array of positive bigints (0 for empty).
+
+    A set holding 1, or a single value, is answered without running Euclid's
+    loop, which is the common case and keeps the expression cheap per row.
+    """
+    full = F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: gcd(acc, x))
+    return (
+        F.when(F.size(values) == 0, F.lit(0).cast("bigint"))
+        .when(F.array_contains(values, F.lit(1)), F.lit(1).cast("bigint"))
+        .when(F.size(values) == 1, values[0].cast("bigint"))
+        .otherwise(full)
+    )
