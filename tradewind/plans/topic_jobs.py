@@ -167,6 +167,29 @@ def summary_replay(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def summary_changelog_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The update-mode summary changelog rebuilt from a topic dump: one row per key per trigger batch that changed it.
+
+    Each row holds the cumulative mean of price * volume of the key's kept
+    trades up to that batch, as the live query appends it; the window runs
+    over one row per (key, batch), so a key's revisions stay small.
+    """
+    from pyspark.sql import Window
+
+    rows = triggers.with_late_cutoff(_batched_trades(spark, folder), "trade_timestamp", WATERMARK_SECONDS)
+    pv = F.col("price") * F.col("volume")
+    per_batch = rows.filter(triggers.kept("trade_timestamp")).groupBy("symbol", "trade_timestamp", "batch").agg(
+        F.sum(pv).alias("_s"), F.count(pv).alias("_n")
+    )
+    upto = Window.partitionBy("symbol", "trade_timestamp").orderBy("batch").rowsBetween(Window.unboundedPreceding, 0)
+    return per_batch.select(
+        F.col("batch").alias("batch_id"),
+        "symbol",
+        "trade_timestamp",
+        F.try_divide(F.sum("_s").over(upto), F.nullif(F.sum("_n").over(upto), F.lit(0))).alias("price_volume_multiply"),
+    )
+
+
 def late_trades_report(spark: SparkSession, folder: str) -> DataFrame:
     rows = triggers.with_late_cutoff(_batched_trades(spark, folder), "trade_timestamp", WATERMARK_SECONDS)
     return rows.filter(~triggers.kept("trade_timestamp")).select(
