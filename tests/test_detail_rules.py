@@ -132,3 +132,27 @@ def test_writers_are_idempotent(spark, sf001):
     assert b.select("uuid").distinct().count() == a
     c = detail_jobs.dedupe_replayed_batches(spark, sf001).count()
     assert detail_jobs.dedupe_replayed_batches(spark, sf001).count() == c == a
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_summary_state_upserts(spark, data_root, folder_name):
+    folder = os.path.join(data_root, folder_name)
+    revs = spark.read.parquet(os.path.join(folder, "summary_revisions.parquet")).collect()
+    best = {}
+    for r in revs:
+        k = (r.symbol, r.trade_timestamp)
+        if k not in best or r.batch_id > best[k][0]:
+            best[k] = (r.batch_id, r.price_volume_multiply, r.ingest_timestamp)
+    uuids = defaultdict(set)
+    for r in revs:
+        uuids[(r.symbol, r.trade_timestamp, r.batch_id)].add(r.uuid)
+    got = detail_jobs.summary_upsert_state(spark, folder).collect()
+    assert len(got) == len(best)
+    for r in got:
+        k = (r.symbol, r.trade_timestamp)
+        b, v, ing = best[k]
+        assert r.batch_id == b and r.ingest_timestamp == ing
+        assert (r.price_volume_multiply is None and v is None) or r.price_volume_multiply == v
+        assert r.uuid in uuids[(r.symbol, r.trade_timestamp, b)]
+    again = detail_jobs.summary_upsert_state(spark, folder).collect()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, got), key=repr)

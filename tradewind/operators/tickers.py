@@ -56,8 +56,8 @@ def rejected_tickers(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def subscribed(trades: DataFrame, valid: DataFrame) -> DataFrame:
-    """Trades whose symbol is a valid ticker (stream-static semi-join)."""
-    return trades.join(valid, "symbol", "left_semi")
+    """Trades whose symbol is a valid ticker (stream-static semi-join), columns as given."""
+    return trades.join(valid, "symbol", "left_semi").select(*trades.columns)
 
 
 def subscription_activity(trades: DataFrame, valid: DataFrame) -> DataFrame:

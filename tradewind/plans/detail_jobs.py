@@ -7,7 +7,6 @@ copies that retried micro-batches appended (``operators.replays``).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tradewind.schemas import with_field
 from tradewind.operators import activity, bars, currency, directory, signals, sketches, summary
 from tradewind.operators.replays import without_replays
 from tradewind.sources import tables as T
-from tradewind.sources.sinks import overwrite_partitions, read_back, staged
+from tradewind.sources.sinks import has_partitions, overwrite_partitions, read_back, staged
 from tradewind.functions.timecols import utc_date
 from tradewind.workspace import job_folder
 
@@ -173,6 +172,25 @@ def summary_revision_churn(spark: SparkSession, folder: str) -> DataFrame:
     return summary.revision_churn(T.read_table(spark, folder, T.SUMMARY))
 
 
+def summary_upsert_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the summary changelog into a keyed current-state table, batches out of order and repeated.
+
+    The batches are applied in three upserts (every third batch shifted, so
+    later batches arrive before earlier ones) and then all of them again; the
+    table ends with each key's highest-batch revision either way.
+    """
+    from tradewind.sources.state_table import KeyedStateTable
+
+    revisions = T.read_table(spark, folder, T.SUMMARY).select(
+        "symbol", "trade_timestamp", "price_volume_multiply", "batch_id", "ingest_timestamp", "uuid"
+    )
+    table = KeyedStateTable(job_folder(spark, "summary_state", folder), ["symbol", "trade_timestamp"], "batch_id")
+    for part in (2, 0, 1):
+        table.upsert(spark, revisions.filter(F.pmod(F.col("batch_id"), F.lit(3)) == part))
+    table.upsert(spark, revisions)
+    return table.read(spark, revisions.schema)
+
+
 def summary_detail_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return summary.reconcile(T.read_table(spark, folder, T.SUMMARY), _clean(spark, folder))
 
@@ -194,7 +212,7 @@ def dedupe_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     target = job_folder(spark, "detail_by_block", folder)
     detail = _detail(spark, folder)
     schema = with_field(detail.schema, "batch_block", "bigint")
-    if not os.path.exists(os.path.join(target, "_SUCCESS")):
+    if not has_partitions(target, "batch_block"):
         overwrite_partitions(detail.withColumn("batch_block", block), target, ["batch_block"])
     table = read_back(spark, target, schema)
     replayed = batch_write_counts(table.drop("batch_block")).filter(F.col("writes") > 1).select(block.alias("batch_block")).distinct()

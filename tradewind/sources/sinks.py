@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -44,3 +46,8 @@ def staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, so a plan that uses it in several branches computes it once."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def has_partitions(path: str, column: str) -> bool:
+    """True when a partitioned table folder holds at least one ``column=<value>`` partition."""
+    return os.path.isdir(path) and any(name.startswith(f"{column}=") for name in os.listdir(path))
