@@ -19,34 +19,141 @@ from tradewind.streaming.sinks import BatchPartitionWriter
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def window_avg_rows(trades: DataFrame, width: str = "15 seconds", delay: str = "15 seconds") -> DataFrame:
-    """Mean notional per symbol over tumbling event-time windows, under the watermark."""
+WINDOW_BUCKETS = 32
+
+
+def _window_means(width_ms: int):
+    """State per symbol-hash bucket: (symbol, window start) -> (sum of notional, notional count, trades)."""
+
+    def run(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        acc = {}
+        if state.exists:
+            syms, starts, sums, ns, trades = state.get
+            acc = {(s, w): [a, b, c] for s, w, a, b, c in zip(syms, starts, sums, ns, trades)}
+        changed = set()
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for sym, t, pv in zip(pdf["symbol"].tolist(), pdf["_t"].tolist(), pdf["_pv"].tolist()):
+                    k = (sym, t - t % width_ms)
+                    a = acc.setdefault(k, [0.0, 0, 0])
+                    if pv is not None and pv == pv:
+                        a[0] += pv
+                        a[1] += 1
+                    a[2] += 1
+                    changed.add(k)
+        if changed:
+            rows = [(k[0], k[1], (acc[k][0] / acc[k][1]) if acc[k][1] else None, acc[k][2]) for k in sorted(changed, key=repr)]
+            yield pd.DataFrame(rows, columns=["symbol", "_start", "avg_notional", "trades"])
+        # A window whose end the watermark has passed can take no more trades.
+        acc = {k: v for k, v in acc.items() if k[1] + width_ms > wm}
+        if acc:
+            keys = list(acc)
+            state.update(([k[0] for k in keys], [k[1] for k in keys], [acc[k][0] for k in keys], [acc[k][1] for k in keys], [acc[k][2] for k in keys]))
+            state.setTimeoutTimestamp(min(k[1] for k in keys) + width_ms)
+        else:
+            state.remove()
+
+    return run
+
+
+def _trades_for_state(trades: DataFrame, delay: str) -> DataFrame:
     return (
-        trades.filter(~F.col("null_element") & F.col("trade_timestamp").isNotNull())
+        trades.withColumn("_t", F.floor(F.unix_micros("trade_timestamp") / 1000).cast("bigint"))
+        .withColumn("_key", F.pmod(F.xxhash64("symbol"), F.lit(WINDOW_BUCKETS)).cast("int"))
         .withWatermark("trade_timestamp", delay)
-        .groupBy("symbol", F.window("trade_timestamp", width).alias("w"))
-        .agg(F.avg(F.col("price") * F.col("volume")).alias("avg_notional"), F.count(F.lit(1)).alias("trades"))
-        .select("symbol", F.col("w.start").alias("window_start"), "avg_notional", "trades")
     )
 
 
+def window_avg_rows(trades: DataFrame, width: str = "15 seconds", delay: str = "15 seconds") -> DataFrame:
+    """Mean notional per symbol over tumbling windows of trade time; changed windows each batch.
+
+    Late trades are dropped by their own time (at or before the late-event
+    watermark), as the exact-timestamp summary does, rather than by window
+    end: ``applyInPandasWithState`` with an event-time timeout filters late
+    rows on the watermark column before they reach the state.
+    """
+    width_ms = int(width.split()[0]) * 1000
+    rows = _trades_for_state(
+        trades.filter(~F.col("null_element") & F.col("trade_timestamp").isNotNull()).select(
+            "symbol", "trade_timestamp", (F.col("price") * F.col("volume")).alias("_pv")
+        ),
+        delay,
+    )
+    out = rows.groupBy("_key").applyInPandasWithState(
+        _window_means(width_ms),
+        "symbol string, _start bigint, avg_notional double, trades bigint",
+        "syms array<string>, starts array<bigint>, sums array<double>, ns array<bigint>, trades array<bigint>",
+        "update",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return out.select("symbol", F.timestamp_millis("_start").alias("window_start"), "avg_notional", "trades")
+
+
+def _minute_bars(width_ms: int):
+    """State per symbol-hash bucket: (symbol, minute) -> open/close (time, price), high, low, volume, trades."""
+
+    def run(key, pdfs, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        acc = {}
+        if state.exists:
+            for row in zip(*state.get):
+                acc[(row[0], row[1])] = list(row[2:])
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                for sym, t, p, v in zip(pdf["symbol"].tolist(), pdf["_t"].tolist(), pdf["price"].tolist(), pdf["volume"].tolist()):
+                    k = (sym, t - t % width_ms)
+                    vol = 0.0 if v is None or v != v else v
+                    a = acc.get(k)
+                    if a is None:
+                        acc[k] = [t, p, t, p, p, p, vol, 1]
+                        continue
+                    if (t, p) < (a[0], a[1]):
+                        a[0], a[1] = t, p
+                    if (t, p) > (a[2], a[3]):
+                        a[2], a[3] = t, p
+                    a[4] = max(a[4], p)
+                    a[5] = min(a[5], p)
+                    a[6] += vol
+                    a[7] += 1
+        closed = sorted((k for k in acc if k[1] + width_ms <= wm), key=repr)
+        if closed:
+            rows = [(k[0], k[1], acc[k][1], acc[k][4], acc[k][5], acc[k][3], acc[k][6], acc[k][7]) for k in closed]
+            yield pd.DataFrame(rows, columns=["symbol", "_minute", "open", "high", "low", "close", "volume", "trades"])
+        for k in closed:
+            del acc[k]
+        if acc:
+            keys = list(acc)
+            cols = list(zip(*[[k[0], k[1], *acc[k]] for k in keys]))
+            state.update(tuple(list(c) for c in cols))
+            state.setTimeoutTimestamp(min(k[1] for k in keys) + width_ms)
+        else:
+            state.remove()
+
+    return run
+
+
 def minute_bar_rows(trades: DataFrame, delay: str = "15 seconds") -> DataFrame:
-    """One-minute OHLCV bars per symbol; in append mode each bar is emitted once its minute closes."""
+    """One-minute OHLCV bars per symbol, each emitted once when the watermark passes the minute's end.
+
+    Late trades are dropped by their own time, as in ``window_avg_rows``.
+    """
     ts = "trade_timestamp"
-    return (
-        trades.filter(~F.col("null_element") & F.col("symbol").isNotNull() & F.col(ts).isNotNull() & F.col("price").isNotNull())
-        .withWatermark(ts, delay)
-        .groupBy("symbol", F.window(ts, "1 minute").alias("w"))
-        .agg(
-            F.min_by("price", F.struct(ts, "price")).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", F.struct(ts, "price")).alias("close"),
-            F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
-            F.count(F.lit(1)).alias("trades"),
-        )
-        .select("symbol", F.col("w.start").alias("minute"), "open", "high", "low", "close", "volume", "trades")
+    rows = _trades_for_state(
+        trades.filter(~F.col("null_element") & F.col("symbol").isNotNull() & F.col(ts).isNotNull() & F.col("price").isNotNull()).select(
+            "symbol", ts, "price", "volume"
+        ),
+        delay,
+    )
+    out = rows.groupBy("_key").applyInPandasWithState(
+        _minute_bars(60_000),
+        "symbol string, _minute bigint, open double, high double, low double, close double, volume double, trades bigint",
+        "syms array<string>, minutes array<bigint>, open_t array<bigint>, open_p array<double>, close_t array<bigint>, "
+        "close_p array<double>, high array<double>, low array<double>, vol array<double>, n array<bigint>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
     )
+    return out.select("symbol", F.timestamp_millis("_minute").alias("minute"), "open", "high", "low", "close", "volume", "trades")
 
 
 def latest_price_rows(trades: DataFrame) -> DataFrame:
