@@ -42,7 +42,7 @@ def symbol_clusters(trades: DataFrame, directory: DataFrame, k: int = 8, seed: i
 
     profiles = symbol_profiles(trades)
     if staging is not None:
-        profiles.write.mode("overwrite").parquet(staging)
+        profiles.write.parquet(staging)
         profiles = trades.sparkSession.read.parquet(staging)
     model = Pipeline(
         stages=[

@@ -17,7 +17,7 @@ from tradewind.operators.replays import without_replays
 from tradewind.sources import tables as T
 from tradewind.sources.sinks import has_partitions, overwrite_partitions, read_back, staged
 from tradewind.functions.timecols import utc_date
-from tradewind.workspace import job_folder
+from tradewind.workspace import job_folder, run_folder
 
 
 def _detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_once(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """The cleaned detail rows written once for jobs whose plans read them in more than one branch."""
-    return staged(_clean(spark, folder), job_folder(spark, f"{job}_clean_detail", folder))
+    return staged(_clean(spark, folder), run_folder(spark, f"{job}_clean_detail", folder))
 
 
 def _dir(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,8 +217,8 @@ def dedupe_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     table = read_back(spark, target, schema)
     replayed = batch_write_counts(table.drop("batch_block")).filter(F.col("writes") > 1).select(block.alias("batch_block")).distinct()
     affected = table.join(replayed, "batch_block", "left_semi")
-    staged = job_folder(spark, "detail_by_block_fixes", folder)
-    without_replays(affected.drop("batch_block")).withColumn("batch_block", block).write.mode("overwrite").parquet(staged)
+    staged = run_folder(spark, "detail_by_block_fixes", folder)
+    without_replays(affected.drop("batch_block")).withColumn("batch_block", block).write.parquet(staged)
     fixes = spark.read.parquet(staged)
     if fixes.limit(1).count():
         overwrite_partitions(fixes, target, ["batch_block"])
@@ -237,7 +237,7 @@ def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from tradewind.operators import profiles
 
     return profiles.symbol_clusters(
-        _clean_once(spark, folder, "symbol_clusters"), _dir(spark, folder), staging=job_folder(spark, "symbol_profiles", folder)
+        _clean_once(spark, folder, "symbol_clusters"), _dir(spark, folder), staging=run_folder(spark, "symbol_profiles", folder)
     )
 
 

@@ -14,7 +14,7 @@ from tradewind.operators.trades import conditions_json, explode_trades
 from tradewind.sources import tables as T
 from tradewind.sources import topic as topic_io
 from tradewind.sources.sinks import overwrite_partitions, read_back
-from tradewind.workspace import job_folder
+from tradewind.workspace import job_folder, run_folder
 
 TOPIC_NAME = "market-trades"
 
@@ -42,7 +42,7 @@ def feed_latency_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def load_frames_skip_bad_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the frame files that hold no broken line; the skipped files go to a report table."""
     good, bad = frame_audit.load_frames_skip_bad_files(_frames(spark, folder))
-    bad.write.mode("overwrite").parquet(job_folder(spark, "skipped_frame_files", folder))
+    bad.write.parquet(run_folder(spark, "skipped_frame_files", folder))
     return good
 
 
@@ -55,8 +55,8 @@ def validated(spark: SparkSession, frames: DataFrame, folder: str) -> DataFrame:
         F.when(F.col("reason").isNull(), J.envelope_data(F.col("_v"))).alias("data"),
         F.when(F.col("reason").isNull(), J.envelope_type(F.col("_v"))).alias("type"),
     )
-    staged = job_folder(spark, "validated_frames", folder)
-    checked.write.mode("overwrite").parquet(staged)
+    staged = run_folder(spark, "validated_frames", folder)
+    checked.write.parquet(staged)
     return spark.read.parquet(staged)
 
 
@@ -107,8 +107,8 @@ def land_frames_to_topic(spark: SparkSession, folder: str, topic_path: str | Non
     if topic_path is None:
         topic_path = job_folder(spark, "landed_topic", folder)
     ledger = topic_path.rstrip("/") + "_landed_frames"
-    staged = job_folder(spark, "landed_topic_staging", folder)
-    encoded.write.mode("overwrite").parquet(staged)
+    staged = run_folder(spark, "landed_topic_staging", folder)
+    encoded.write.parquet(staged)
     todo = spark.read.parquet(staged)
     if os.path.exists(ledger):
         todo = todo.join(spark.read.parquet(ledger), "frame_no", "left_anti")

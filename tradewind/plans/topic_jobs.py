@@ -14,7 +14,7 @@ from tradewind.operators.trades import conditions_json, explode_trades
 from tradewind.sources import tables as T
 from tradewind.sources import topic as topic_io
 from tradewind.sources.sinks import overwrite_partitions, read_back, staged
-from tradewind.workspace import job_folder
+from tradewind.workspace import job_folder, run_folder
 
 TRIGGER_SECONDS = 10
 WATERMARK_SECONDS = 15
@@ -36,7 +36,7 @@ def decode_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def _offsets_once(spark: SparkSession, folder: str, job: str, *cols: str) -> DataFrame:
     """Distinct (topic, partition, offset) records written once: the offset-ordered audits read them twice."""
-    return staged(topic_audit.distinct_offsets(_records(spark, folder), *cols), job_folder(spark, f"{job}_offsets", folder))
+    return staged(topic_audit.distinct_offsets(_records(spark, folder), *cols), run_folder(spark, f"{job}_offsets", folder))
 
 
 def topic_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     per_offset = _records(spark, folder).groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("timestamp")
     )
-    return topic_audit.offset_audit_from_counts(staged(per_offset, job_folder(spark, "topic_offset_audit_offsets", folder)))
+    return topic_audit.offset_audit_from_counts(staged(per_offset, run_folder(spark, "topic_offset_audit_offsets", folder)))
 
 
 def topic_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +138,7 @@ def _batched_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Trades tagged with their trigger batch, decoded once into a table the later steps read."""
     records = triggers.with_trigger_batch(_records(spark, folder), TRIGGER_SECONDS)
     rows = _trades(records, ["partition", "offset", "batch"])
-    staged = job_folder(spark, "batched_trades", folder)
+    staged = run_folder(spark, "batched_trades", folder)
     rows.select(
         "partition",
         "offset",
@@ -149,7 +149,7 @@ def _batched_trades(spark: SparkSession, folder: str) -> DataFrame:
         F.col("trade.p").alias("price"),
         F.col("trade.v").alias("volume"),
         epoch_millis_to_timestamp(F.col("trade.t")).alias("trade_timestamp"),
-    ).write.mode("overwrite").parquet(staged)
+    ).write.parquet(staged)
     return spark.read.parquet(staged)
 
 

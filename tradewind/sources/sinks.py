@@ -44,7 +44,7 @@ def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str
 
 def staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, so a plan that uses it in several branches computes it once."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,6 +10,9 @@ upserts nor on repeats.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -49,8 +52,9 @@ class KeyedStateTable:
         order = F.struct(F.col(self.version), F.col("_stored"), *[F.col(c) for c in cols if c not in self.key and c != self.version])
         merged = incoming.groupBy("_bucket", *self.key).agg(F.max_by(F.struct(*[c for c in cols if c not in self.key]), order).alias("_r"))
         out = merged.select(*self.key, "_r.*", "_bucket").select(*cols, "_bucket")
-        out.write.mode("overwrite").parquet(self.staging)
-        staged = spark.read.schema(out.schema).parquet(self.staging)
+        staging = os.path.join(self.staging, uuid.uuid4().hex)
+        out.write.parquet(staging)
+        staged = spark.read.schema(out.schema).parquet(staging)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -35,3 +35,12 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A folder for ``job`` over input ``source``; separate inputs never share outputs."""
     tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "tradewind", job, tag)
+
+
+def run_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A fresh folder for one run's intermediate tables; earlier runs' folders are never touched."""
+    import datetime as _dt
+    import uuid as _uuid
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return os.path.join(job_folder(spark, job, source), "runs", f"{stamp}-{_uuid.uuid4().hex[:8]}")
