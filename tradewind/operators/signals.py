@@ -79,9 +79,8 @@ def trading_sessions(trades: DataFrame, gap_seconds: int = 60) -> DataFrame:
 
 def most_traded_symbols(trades: DataFrame, k: int) -> DataFrame:
     counts = trades.filter(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
-    rank = F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("symbol")))
-    # The ranking window runs over one row per symbol, bounded by the directory size.
-    return counts.withColumn("_rank", rank).filter(F.col("_rank") <= k).select("symbol")
+    # A top-k the planner runs as a per-partition top-k and one small merge.
+    return counts.orderBy(F.desc("rows"), F.asc("symbol")).limit(k).select("symbol")
 
 
 def return_correlation(trades: DataFrame, k: int = 20, min_pairs: int = 3) -> DataFrame:
