@@ -184,7 +184,7 @@ def summary_upsert_state(spark: SparkSession, folder: str) -> DataFrame:
     revisions = T.read_table(spark, folder, T.SUMMARY).select(
         "symbol", "trade_timestamp", "price_volume_multiply", "batch_id", "ingest_timestamp", "uuid"
     )
-    table = KeyedStateTable(job_folder(spark, "summary_state", folder), ["symbol", "trade_timestamp"], "batch_id")
+    table = KeyedStateTable(job_folder(spark, "summary_state", folder), ["symbol", "trade_timestamp"], "batch_id", buckets=16)
     for part in (2, 0, 1):
         table.upsert(spark, revisions.filter(F.pmod(F.col("batch_id"), F.lit(3)) == part))
     table.upsert(spark, revisions)
