@@ -10,6 +10,7 @@ upserts nor on repeats.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -37,7 +38,21 @@ class KeyedStateTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(full).parquet(self.path).drop("_bucket")
 
+    def _check_layout(self) -> None:
+        """Record the bucket count on first write; refuse to mix layouts later."""
+        marker = self.path.rstrip("/") + "_layout.json"
+        if os.path.exists(marker):
+            with open(marker) as f:
+                stored = json.load(f)["buckets"]
+            if stored != self.buckets:
+                raise ValueError(f"state table at {self.path} uses {stored} buckets, not {self.buckets}")
+            return
+        os.makedirs(os.path.dirname(marker) or ".", exist_ok=True)
+        with open(marker, "w") as f:
+            json.dump({"buckets": self.buckets, "key": self.key, "version": self.version}, f)
+
     def upsert(self, spark: SparkSession, changes: DataFrame) -> None:
+        self._check_layout()
         cols = changes.columns
         incoming = changes.withColumn("_bucket", self._bucket()).withColumn("_stored", F.lit(0))
         if has_partitions(self.path, "_bucket"):
