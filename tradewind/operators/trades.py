@@ -13,6 +13,11 @@ def conditions_json(codes: Column) -> Column:
     return F.when(codes.isNotNull(), F.to_json(codes))
 
 
+def conditions_variant(codes: Column) -> Column:
+    """Condition codes as a VARIANT value (semi-structured column); null stays null."""
+    return F.when(codes.isNotNull(), F.parse_json(F.to_json(codes)))
+
+
 def explode_trades(envelopes: DataFrame, keep: list[str], data_col: str = "data") -> DataFrame:
     """One row per element of ``data`` with its 0-based ``position``.
 

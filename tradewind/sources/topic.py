@@ -125,3 +125,14 @@ def append_records(
     )
     records.drop(order).write.mode("append").parquet(topic_path)
     return records
+
+
+def publish_kafka(values: DataFrame, options: dict) -> None:
+    """Publish keyless records (``value`` bytes) to Kafka; needs the Kafka connector on the classpath.
+
+    ``options`` carries at least ``kafka.bootstrap.servers`` and ``topic``.
+    """
+    writer = values.select(F.lit(None).cast("binary").alias("key"), "value").write.format("kafka")
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
