@@ -156,3 +156,16 @@ def test_summary_state_upserts(spark, data_root, folder_name):
         assert r.uuid in uuids[(r.symbol, r.trade_timestamp, b)]
     again = detail_jobs.summary_upsert_state(spark, folder).collect()
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, got), key=repr)
+
+
+def test_heavy_hitter_at_exactly_one_percent(spark):
+    import datetime as dt
+
+    from tradewind.operators.sketches import heavy_hitter_symbols
+
+    # Made-up hour: 3 of 300 rows (exactly 1 %) for symbol A, 2 for B.
+    ts = dt.datetime(2026, 3, 2, 10, 0, 0)
+    rows = [("A",)] * 3 + [("B",)] * 2 + [("C",)] * 295
+    df = spark.createDataFrame([(s, ts) for (s,) in rows], "symbol string, trade_timestamp timestamp")
+    got = {r.symbol for r in heavy_hitter_symbols(df).collect()}
+    assert "A" in got and "B" not in got and "C" in got

@@ -35,8 +35,8 @@ def approx_price_quantiles(trades: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def heavy_hitter_symbols(detail: DataFrame, share: float = 0.01) -> DataFrame:
-    """Symbols with at least ``share`` of an hour's rows.
+def heavy_hitter_symbols(detail: DataFrame, share_percent: int = 1) -> DataFrame:
+    """Symbols with at least ``share_percent`` percent of an hour's rows (compared in integers, so 1 % is exact).
 
     The per-(hour, symbol) counts come from a partially aggregated hash
     aggregate, so each task ships at most one row per (hour, symbol) it saw;
@@ -48,6 +48,6 @@ def heavy_hitter_symbols(detail: DataFrame, share: float = 0.01) -> DataFrame:
     per_hour = rows.groupBy("hour").agg(F.count(F.lit(1)).alias("hour_rows"))
     return (
         per_symbol.join(per_hour, "hour")
-        .filter(F.col("count_estimate") >= F.lit(share) * F.col("hour_rows"))
+        .filter(F.col("count_estimate") * 100 >= F.lit(share_percent) * F.col("hour_rows"))
         .select("hour", "symbol", "hour_rows", "count_estimate")
     )

@@ -144,7 +144,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heavy_hitter_symbols(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitter_symbols(_detail(spark, folder), 0.01)
+    return sketches.heavy_hitter_symbols(_detail(spark, folder), 1)
 
 
 def currency_components(spark: SparkSession, folder: str) -> DataFrame:
