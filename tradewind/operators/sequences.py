@@ -99,60 +99,68 @@ def _scan_local(alpha: float):
 
 
 def _scan_carries(alpha: float):
-    """Per sorted partition of bucket summaries: the value carried into each bucket of a symbol."""
+    """Per sorted partition of bucket summaries: the value carried into each bucket and the rows before it."""
     keep = 1.0 - alpha
 
     def run(batches):
-        last_sym, e = None, 0.0
+        last_sym, e, before = None, 0.0, 0
         for pdf in batches:
             syms = pdf["symbol"].tolist()
             firsts = pdf["_first_price"].tolist()
             ns = pdf["_n"].tolist()
             lasts = pdf["_last_local"].tolist()
             carry = [0.0] * len(syms)
+            offset = [0] * len(syms)
             for i, sym in enumerate(syms):
                 if sym != last_sym:
-                    last_sym, e = sym, float(firsts[i])
+                    last_sym, e, before = sym, float(firsts[i]), 0
                 carry[i] = e
+                offset[i] = before
                 e = keep ** int(ns[i]) * e + float(lasts[i])
-            yield pdf[["symbol", "_bucket"]].assign(_carry_in=carry)
+                before += int(ns[i])
+            yield pdf[["symbol", "_bucket"]].assign(_carry_in=carry, _offset=offset)
 
     return run
 
 
-def ewma(df: DataFrame, alpha: float, order: list[Column], bucket: Column | None = None) -> DataFrame:
+def ewma(df: DataFrame, alpha: float, order: list[Column], bucket: Column | None = None, staging: str | None = None) -> DataFrame:
     """Exponentially weighted moving average of ``price`` per ``symbol`` in ``order``.
 
     ``ewma_1 = price_1`` and ``ewma_i = alpha * price_i + (1 - alpha) * ewma_(i-1)``.
     Rows are clustered by (symbol, bucket) and sorted; one sequential pass per
     Spark partition runs the recurrence from 0 inside each bucket. A second
     pass over the per-bucket summaries (clustered by symbol) gives each bucket
-    the value carried in, and ``ewma_i = local_i + (1 - alpha)^pos * carry_in``.
-    Adds ``seq`` and ``ewma``.
+    the value carried in and the number of rows before it, so
+    ``ewma_i = local_i + (1 - alpha)^pos * carry_in`` and ``seq = rows_before + pos``.
+    With ``staging``, the scanned rows are written there once, since both the
+    summaries and the final join read them.
     """
     if bucket is None:
         bucket = utc_hour("trade_timestamp")
-    seq = with_sequence_number(df, ["symbol"], order, bucket).withColumn("_bucket", bucket)
-    out_schema = T.StructType(seq.schema.fields + [T.StructField("_local", T.DoubleType()), T.StructField("_pos", T.LongType())])
+    rows = df.withColumn("_bucket", bucket)
+    out_schema = T.StructType(rows.schema.fields + [T.StructField("_local", T.DoubleType()), T.StructField("_pos", T.LongType())])
     local = (
-        seq.repartition("symbol", "_bucket")
-        .sortWithinPartitions("symbol", "_bucket", "seq")
+        rows.repartition("symbol", "_bucket")
+        .sortWithinPartitions("symbol", "_bucket", *order)
         .mapInPandas(_scan_local(alpha), out_schema)
     )
-    firsts = seq.groupBy("symbol").agg(F.min_by("price", "seq").alias("_first_price"))
-    summaries = (
-        local.groupBy("symbol", "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max_by("_local", "_pos").alias("_last_local"))
-        .join(firsts, "symbol")
+    if staging is not None:
+        local.write.parquet(staging)
+        local = df.sparkSession.read.schema(out_schema).parquet(staging)
+    summaries = local.groupBy("symbol", "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by("_local", "_pos").alias("_last_local"),
+        F.min_by("price", "_pos").alias("_first_price"),
     )
     carries = (
         summaries.repartition("symbol")
         .sortWithinPartitions("symbol", "_bucket")
-        .mapInPandas(_scan_carries(alpha), "symbol string, _bucket timestamp, _carry_in double")
+        .mapInPandas(_scan_carries(alpha), "symbol string, _bucket timestamp, _carry_in double, _offset long")
     )
     keep = 1.0 - alpha
     return (
         local.join(carries, ["symbol", "_bucket"])
         .withColumn("ewma", F.col("_local") + F.pow(F.lit(keep), F.col("_pos")) * F.col("_carry_in"))
-        .drop("_bucket", "_local", "_pos", "_carry_in")
+        .withColumn("seq", (F.col("_offset") + F.col("_pos")).cast("bigint"))
+        .drop("_bucket", "_local", "_pos", "_carry_in", "_offset")
     )

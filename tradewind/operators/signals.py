@@ -40,10 +40,10 @@ def price_jumps(trades: DataFrame, threshold: float = 0.05) -> DataFrame:
     )
 
 
-def ewma_price(trades: DataFrame, alpha: float = 0.1) -> DataFrame:
+def ewma_price(trades: DataFrame, alpha: float = 0.1, staging: str | None = None) -> DataFrame:
     rows = trades.filter(F.col("symbol").isNotNull() & F.col(TS).isNotNull() & F.col("price").isNotNull())
     rows = rows.select("symbol", TS, "batch_id", "price", "volume")
-    return ewma(rows, alpha, trade_order()).select("symbol", "seq", TS, "price", "ewma")
+    return ewma(rows, alpha, trade_order(), staging=staging).select("symbol", "seq", TS, "price", "ewma")
 
 
 def trading_sessions(trades: DataFrame, gap_seconds: int = 60) -> DataFrame:

@@ -88,7 +88,7 @@ def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ewma_price(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.ewma_price(_clean_once(spark, folder, "ewma_price"), 0.1)
+    return signals.ewma_price(_clean(spark, folder), 0.1, staging=run_folder(spark, "ewma_scan", folder))
 
 
 def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
