@@ -41,6 +41,16 @@ def test_replay_removal(spark, data_root, folder_name):
     assert without_replays(cleaned).count() == cleaned.count()
 
 
+def test_hot_group_of_copies(spark):
+    # Made-up batch written twice: one group of 4,000 identical trades (spread over all salts) and a pair.
+    rows = [("[]", 1.0, "A", None, 1.0, f"u{i:05d}", None, 9) for i in range(4000)]
+    rows += [("[]", 2.0, "B", None, 1.0, "v1", None, 9), ("[]", 2.0, "B", None, 1.0, "v2", None, 9)]
+    df = spark.createDataFrame(rows, "trade_conditions string, price double, symbol string, trade_timestamp timestamp, volume double, uuid string, ingest_timestamp timestamp, batch_id bigint")
+    kept = without_replays(df)
+    assert kept.filter("symbol = 'A'").count() == 2000 and kept.filter("symbol = 'B'").count() == 1
+    assert kept.select("uuid").distinct().count() == 2001
+
+
 def test_one_write_batches_unchanged(spark):
     # Made-up batches: batch 1 written once with an identical pair, batch 2 written twice.
     rows = [
@@ -50,7 +60,9 @@ def test_one_write_batches_unchanged(spark):
     ]
     df = spark.createDataFrame(rows, "trade_conditions string, price double, symbol string, trade_timestamp timestamp, volume double, uuid string, ingest_timestamp timestamp, batch_id bigint")
     got = sorted(r.uuid for r in without_replays(df).collect())
-    assert got == ["u1", "u2", "u3", "u4", "u6"]
+    # Batch 1 is kept whole; batch 2 keeps one row of each pair, either uuid.
+    assert got[:3] == ["u1", "u2", "u3"] and len(got) == 5
+    assert got[3] in ("u4", "u5") and got[4] in ("u6", "u7")
 
 
 def test_approx_distinct_within_bound(spark, sf001):

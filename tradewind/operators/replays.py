@@ -7,9 +7,15 @@ group size is a multiple of k, so k is the greatest common divisor of the
 batch's group sizes, and each group keeps size / k rows. Genuine identical
 trades survive because they make the group size a larger multiple.
 
-Both windows below are clustered by ``batch_id``, so one hash exchange on
-``batch_id`` serves them; a micro-batch is bounded by its trigger interval,
-which keeps every task bounded as the table grows.
+The plan avoids putting any large batch or group of copies in one task:
+
+* group sizes come from a hash aggregate with map-side combining, and each
+  batch's write count from the small set of distinct sizes it has;
+* rows of batches written once (almost all) pass through an anti-join
+  against the replayed batches, a set the planner broadcasts while small;
+* rows of replayed batches are salted by a hash of their uuid, numbered per
+  (group, salt), and each group's quota of kept rows is shared out over its
+  salts in order, from one row per (group, salt).
 """
 
 from __future__ import annotations
@@ -20,31 +26,42 @@ from pyspark.sql import functions as F
 from tradewind.functions.numeric import array_gcd
 
 _ALL_BUT_UUID = ["batch_id", "ingest_timestamp", "trade_conditions", "price", "symbol", "trade_timestamp", "volume"]
+SALTS = 64
 
 
-def _with_group_stats(detail: DataFrame) -> DataFrame:
-    group = Window.partitionBy(*_ALL_BUT_UUID).orderBy("uuid")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    batch = Window.partitionBy("batch_id")
-    return (
-        detail.repartition("batch_id")
-        .withColumn("_group_rows", F.count(F.lit(1)).over(whole_group))
-        .withColumn("_group_pos", F.row_number().over(group))
-        .withColumn("_writes", array_gcd(F.collect_set("_group_rows").over(batch)))
-    )
+def batch_write_counts(detail: DataFrame) -> DataFrame:
+    """``(batch_id, writes)``: how many times each micro-batch was written."""
+    groups = detail.groupBy(*_ALL_BUT_UUID).agg(F.count(F.lit(1)).alias("n"))
+    return groups.groupBy("batch_id").agg(array_gcd(F.collect_set("n")).alias("writes"))
+
+
+BROADCAST_BATCHES = 2_000_000
 
 
 def without_replays(detail: DataFrame) -> DataFrame:
-    """Rows of the detail table with replayed copies removed (smallest uuids kept)."""
-    cols = detail.columns
-    return (
-        _with_group_stats(detail)
-        .filter(F.col("_group_pos") * F.col("_writes") <= F.col("_group_rows"))
-        .select(*cols)
-    )
+    """Rows of the detail table with replayed copies removed."""
+    from tradewind.workspace import checkpoint_root
 
+    cols = detail.columns
+    checkpoint_root(detail.sparkSession)
+    # The replayed batches, computed once (reliable checkpoint); broadcast only under a checked bound.
+    replayed = batch_write_counts(detail).filter(F.col("writes") > 1).checkpoint()
+    if replayed.count() <= BROADCAST_BATCHES:
+        replayed = F.broadcast(replayed)
+    once = detail.join(replayed.select("batch_id"), "batch_id", "left_anti").select(*cols)
 
-def batch_write_counts(detail: DataFrame) -> DataFrame:
-    """``(batch_id, writes)``: how many times each micro-batch was written."""
-    groups = detail.groupBy(*_ALL_BUT_UUID).agg(F.count(F.lit(1)).alias("n"))
-    return groups.groupBy("batch_id").agg(array_gcd(F.collect_set("n")).alias("writes"))
+    salted = detail.join(replayed, "batch_id").withColumn("_salt", F.pmod(F.xxhash64("uuid"), F.lit(SALTS)))
+    sub = salted.groupBy(*_ALL_BUT_UUID, "_salt").agg(F.count(F.lit(1)).alias("_cnt"), F.first("writes").alias("_k"))
+    # At most SALTS rows per group: the quota of kept rows is handed out over salts in order.
+    group = Window.partitionBy(*_ALL_BUT_UUID)
+    before = F.coalesce(F.sum("_cnt").over(group.orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    quota = (F.sum("_cnt").over(group) / F.col("_k")).cast("bigint")
+    shares = sub.select(
+        *[F.col(c).alias(f"_g_{c}") for c in _ALL_BUT_UUID],
+        F.col("_salt").alias("_g_salt"),
+        F.greatest(F.lit(0), F.least(F.col("_cnt"), quota - before)).alias("_keep"),
+    )
+    numbered = salted.withColumn("_rn", F.row_number().over(Window.partitionBy(*_ALL_BUT_UUID, "_salt").orderBy("uuid")))
+    match = [numbered[c].eqNullSafe(shares[f"_g_{c}"]) for c in _ALL_BUT_UUID] + [numbered["_salt"] == shares["_g_salt"]]
+    kept = numbered.join(shares, match).filter(F.col("_rn") <= F.col("_keep")).select(*cols)
+    return once.unionByName(kept)
