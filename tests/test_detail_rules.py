@@ -181,3 +181,10 @@ def test_heavy_hitter_at_exactly_one_percent(spark):
     df = spark.createDataFrame([(s, ts) for (s,) in rows], "symbol string, trade_timestamp timestamp")
     got = {r.symbol for r in heavy_hitter_symbols(df).collect()}
     assert "A" in got and "B" not in got and "C" in got
+
+
+def test_table_without_replays_passes_through(spark):
+    # Made-up batches, each written once (a genuine identical pair in batch 1).
+    rows = [("[]", 1.0, "A", None, 1.0, "u1", None, 1), ("[]", 1.0, "A", None, 1.0, "u2", None, 1), (None, None, None, None, None, "u3", None, 2)]
+    df = spark.createDataFrame(rows, "trade_conditions string, price double, symbol string, trade_timestamp timestamp, volume double, uuid string, ingest_timestamp timestamp, batch_id bigint")
+    assert sorted(r.uuid for r in without_replays(df).collect()) == ["u1", "u2", "u3"]

@@ -46,7 +46,10 @@ def without_replays(detail: DataFrame) -> DataFrame:
     checkpoint_root(detail.sparkSession)
     # The replayed batches, computed once (reliable checkpoint); broadcast only under a checked bound.
     replayed = batch_write_counts(detail).filter(F.col("writes") > 1).checkpoint()
-    if replayed.count() <= BROADCAST_BATCHES:
+    n_replayed = replayed.count()
+    if n_replayed == 0:
+        return detail.select(*cols)
+    if n_replayed <= BROADCAST_BATCHES:
         replayed = F.broadcast(replayed)
     once = detail.join(replayed.select("batch_id"), "batch_id", "left_anti").select(*cols)
 
