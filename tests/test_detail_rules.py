@@ -184,7 +184,7 @@ def test_heavy_hitter_at_exactly_one_percent(spark):
 
 
 def test_table_without_replays_passes_through(spark):
-    # Made-up batches, each written once (a genuine identical pair in batch 1).
-    rows = [("[]", 1.0, "A", None, 1.0, "u1", None, 1), ("[]", 1.0, "A", None, 1.0, "u2", None, 1), (None, None, None, None, None, "u3", None, 2)]
+    # Made-up batches, each written once (a genuine identical pair beside a single trade in batch 1).
+    rows = [("[]", 1.0, "A", None, 1.0, "u1", None, 1), ("[]", 1.0, "A", None, 1.0, "u2", None, 1), ("[]", 3.0, "A", None, 1.0, "u4", None, 1), (None, None, None, None, None, "u3", None, 2)]
     df = spark.createDataFrame(rows, "trade_conditions string, price double, symbol string, trade_timestamp timestamp, volume double, uuid string, ingest_timestamp timestamp, batch_id bigint")
-    assert sorted(r.uuid for r in without_replays(df).collect()) == ["u1", "u2", "u3"]
+    assert sorted(r.uuid for r in without_replays(df).collect()) == ["u1", "u2", "u3", "u4"]
