@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradewind.llm import exact_search, language_model, mixing, packing, personal_data, sharding, toxicity, tree_search
+from tradewind.llm import exact_search, language_model, line_duplicates, mixing, near_duplicates, packing, personal_data, sharding, toxicity, tree_search
 from tradewind.sources.tables import read_table
 
 
@@ -38,3 +38,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.words_taken(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return near_duplicates.duplicate_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_duplicates.without_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
