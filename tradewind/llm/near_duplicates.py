@@ -32,7 +32,8 @@ from tradewind.workspace import run_folder
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, ROWS = 40, 4
-REGISTERS = BANDS * ROWS
+#: Registers of a signature; the bands use the first of them, estimates all.
+REGISTERS = 400
 #: Signatures of documents at ``SIMILARITY`` agree in a smaller share only four standard deviations below it.
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Members of a bucket that are compared in one go.
@@ -100,7 +101,7 @@ def sign_texts(texts: DataFrame) -> DataFrame:
                 bits = mix(signatures(*shingle_counts(words, per_text), len(per_text))[has].view(np.uint64))
                 key = np.broadcast_to(band, (len(has), BANDS))
                 for i in range(ROWS):
-                    key = mix(key ^ bits[:, i::ROWS]) + _STEP
+                    key = mix(key ^ bits[:, i : BANDS * ROWS : ROWS]) + _STEP
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(rows[first + has]),
