@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -55,7 +55,7 @@ class WordHasher:
             self._up, self._down = _powers(_BASE, n), _powers(_BASE_INVERSE, n)
 
     def chunks(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Yield (index of the first text, word hashes, words per text) for a few megabytes at a time.
+        """Yield (index of the first text, word hashes, words per text) for about a megabyte at a time.
 
         A null text has no words. A text is never divided between chunks.
         """
