@@ -8,7 +8,7 @@ Documents longer than a window are first cut into full windows.
 Every task packs the documents it reads, a bounded number of tokens at a time,
 so nothing is shuffled. The windows that best fit leaves emptiest are then
 emptied again and their pieces cut to close the gaps of the others, so each
-packed block pads one sequence at most.
+packed block pads less than one sequence in all.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 def pack(documents: list[int], capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, window, offset) that hold each token of each document once.
 
-    ``documents`` are lengths; only one window is left with unused room.
+    ``documents`` are lengths. The unused room of all windows together is less than one window.
     """
     pieces = []
     whole: list[list[tuple[int, int, int]]] = []
