@@ -41,7 +41,7 @@ _TRADE = (
 )
 CLEAN_FRAME_SCHEMA = rf"^OBJECT<data: (?:VOID|ARRAY<VOID>|ARRAY<{_TRADE}>), type: (?:STRING|VOID)>$"
 
-_SCALAR_JSON = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)\s*$"
+_END_MARK = "end-of-landed-line"
 
 
 def _c(c) -> Column:
@@ -49,8 +49,16 @@ def _c(c) -> Column:
 
 
 def parse(value) -> Column:
-    """The line as a VARIANT, or null when it does not parse."""
-    return F.try_parse_json(_c(value))
+    """The line as a VARIANT, or null unless the whole line is exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the
+    line is parsed as the first element of an array whose second element is a
+    mark; anything before or after the value moves the mark or breaks the array.
+    """
+    line = _c(value)
+    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == _END_MARK) & ~F.contains(line, F.lit(_END_MARK))
+    return F.when(whole, F.variant_get(framed, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:
@@ -100,19 +108,9 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT<"), F.lit(False))
 
 
-def is_complete_json(value, v: Column) -> Column:
-    """True when the line is exactly one JSON value (no truncation, no trailing text)."""
-    text = F.trim(_c(value))
-    k = kind(v)
-    last = F.substring(text, -1, 1)
-    return F.coalesce(
-        v.isNotNull()
-        & F.when(k.startswith("OBJECT<"), last == "}")
-        .when(k.startswith("ARRAY<"), last == "]")
-        .when(k == "STRING", last == '"')
-        .otherwise(text.rlike(_SCALAR_JSON)),
-        F.lit(False),
-    )
+def is_complete_json(v: Column) -> Column:
+    """True when the line behind ``parse`` is exactly one JSON value (no truncation, no trailing text)."""
+    return v.isNotNull()
 
 
 def reject_reason(value, v: Column | None = None) -> Column:
@@ -124,7 +122,7 @@ def reject_reason(value, v: Column | None = None) -> Column:
     data_ok = _is_null_or(data, kind(data).startswith("ARRAY<") & F.forall(_elements(data), _element_ok))
     type_ok = _is_null_or(type_, kind(type_) == "STRING")
     return (
-        F.when(~(is_complete_json(value, v) & is_object(v)), F.lit(NOT_JSON))
+        F.when(~(is_object(v)), F.lit(NOT_JSON))
         .when(kind(v).rlike(CLEAN_FRAME_SCHEMA), F.lit(None).cast("string"))
         .when(data.isNull(), F.lit(MISSING_DATA))
         .when(type_.isNull(), F.lit(MISSING_TYPE))

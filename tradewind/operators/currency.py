@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def currency_edges(trades: DataFrame, directory: DataFrame) -> DataFrame:
     has_colon = F.instr("symbol", ":") > 0
     fx = sym.filter((F.col("kind") == "forex") & has_colon).select(
         F.substring_index(after, "_", 1).alias("a"),
-        F.when(F.instr(after, "_") > 0, F.substring(after, F.instr(after, "_") + 1, 1 << 20)).alias("b"),
+        F.when(F.instr(after, "_") > 0, F.substr(after, F.instr(after, "_") + 1)).alias("b"),
     ).filter(F.col("b").isNotNull())
     quote = F.col("currency")
     crypto = sym.filter((F.col("kind") == "crypto") & has_colon).select(
@@ -39,7 +41,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def currency_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def currency_components(edges: DataFrame) -> DataFrame:
     """Connected components by min-label propagation with pointer jumping.
 
     Each round a node takes the smallest label among itself, its neighbours
@@ -52,7 +54,7 @@ def currency_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     adj = _undirected(edges).checkpoint()
     labels = adj.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = adj.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         jumps = labels.alias("x").join(labels.alias("y"), F.col("x.label") == F.col("y.node")).select(
             F.col("x.node").alias("node"), F.col("y.label").alias("label")
@@ -69,7 +71,7 @@ def currency_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("currency"), F.col("label").alias("component"), "size")
 
 
-def conversion_hops(edges: DataFrame, target: str = USD, max_rounds: int = 64) -> DataFrame:
+def conversion_hops(edges: DataFrame, target: str = USD) -> DataFrame:
     """Breadth-first distance of each currency to ``target``; ``via`` is the smallest neighbour one hop closer.
 
     Each round expands the frontier by one edge and is one checkpointed job;
@@ -82,7 +84,7 @@ def conversion_hops(edges: DataFrame, target: str = USD, max_rounds: int = 64) -
     reached = adj.filter(F.col("a") == target).select(F.col("a").alias("currency")).distinct().withColumn(
         "hops", F.lit(0).cast("bigint")
     ).checkpoint()
-    for level in range(1, max_rounds + 1):
+    for level in itertools.count(1):
         frontier = reached.filter(F.col("hops") == level - 1).select(F.col("currency").alias("a"))
         found = (
             frontier.join(adj, "a")

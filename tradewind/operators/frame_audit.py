@@ -57,7 +57,7 @@ def frame_file_health(frames: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(~J.is_complete_json("value", v), 1)).alias("broken_lines"),
+            F.count(F.when(~J.is_complete_json(v), 1)).alias("broken_lines"),
             F.count(F.when(is_obj & F.coalesce(type_is_ping, F.lit(False)), 1)).alias("ping_lines"),
             F.count(F.when(trade_frame, 1)).alias("trade_frames"),
             F.coalesce(F.sum(F.when(trade_frame, F.size(elems))), F.lit(0)).cast("bigint").alias("trades"),
@@ -95,7 +95,7 @@ def bad_frame_files(frames: DataFrame) -> DataFrame:
     """Files holding at least one line that is not one complete JSON value, with the count of such lines."""
     v = J.parse("value")
     return (
-        frames.filter(~J.is_complete_json("value", v))
+        frames.filter(~J.is_complete_json(v))
         .groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("broken_lines"))
     )

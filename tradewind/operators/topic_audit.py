@@ -92,7 +92,7 @@ def offset_audit_from_counts(per_offset: DataFrame) -> DataFrame:
 
 def topic_throughput(decoded: DataFrame) -> DataFrame:
     """Per UTC minute of broker time: records, payload bytes, trades, empty frames, largest frame."""
-    n = F.coalesce(F.size("data"), F.lit(0))
+    n = F.when(F.col("data").isNull(), 0).otherwise(F.size("data"))
     return decoded.groupBy(utc_minute("timestamp").alias("minute")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.length("value")).cast("bigint").alias("payload_bytes"),

@@ -7,7 +7,6 @@ copies that retried micro-batches appended (``operators.replays``).
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,30 +198,34 @@ BATCH_BLOCK = 1000
 
 
 def dedupe_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the detail table in place, rewriting only blocks that hold a batch written more than once.
+    """Keep a copy of the detail table without the extra rows of replayed micro-batches.
 
-    The table is kept partitioned by ``batch_block = batch_id div 1000``
-    (a day of 3-second batches is about 29 blocks, instead of 28,800 tiny
-    per-batch folders); the first run lays down that copy of the input.
-    Re-running finds no replayed batch and writes nothing.
+    The copy follows its input. It is partitioned by blocks of ``BATCH_BLOCK``
+    batches (a day of 3-second batches is about 29 blocks, not 28,800 tiny
+    folders). A fingerprint of each block's input rows is kept beside it, and a
+    run cleans and replaces only blocks whose fingerprint is new.
     """
-    from tradewind.operators.replays import batch_write_counts
-
     block = F.floor(F.col("batch_id") / F.lit(BATCH_BLOCK)).cast("bigint")
     target = job_folder(spark, "detail_by_block", folder)
+    seen = f"{target}_seen"
     detail = _detail(spark, folder)
-    schema = with_field(detail.schema, "batch_block", "bigint")
-    if not has_partitions(target, "batch_block"):
-        overwrite_partitions(detail.withColumn("batch_block", block), target, ["batch_block"])
-    table = read_back(spark, target, schema)
-    replayed = batch_write_counts(table.drop("batch_block")).filter(F.col("writes") > 1).select(block.alias("batch_block")).distinct()
-    affected = table.join(replayed, "batch_block", "left_semi")
-    staged = run_folder(spark, "detail_by_block_fixes", folder)
-    without_replays(affected.drop("batch_block")).withColumn("batch_block", block).write.parquet(staged)
-    fixes = spark.read.parquet(staged)
-    if fixes.limit(1).count():
-        overwrite_partitions(fixes, target, ["batch_block"])
-    return read_back(spark, target, schema).select(*detail.columns)
+    blocked = detail.withColumn("batch_block", block)
+    current = staged(
+        blocked.groupBy("batch_block").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(*detail.columns)).alias("content")),
+        run_folder(spark, "detail_by_block_content", folder),
+    )
+    changed = current
+    if has_partitions(seen, "batch_block"):
+        changed = current.join(read_back(spark, seen, current.schema), ["batch_block", "rows", "content"], "left_anti")
+    changed = staged(changed.select(*current.columns), run_folder(spark, "detail_by_block_changes", folder))
+    if not changed.isEmpty():
+        fixed = without_replays(blocked.join(changed, "batch_block", "left_semi").select(*detail.columns))
+        overwrite_partitions(fixed.withColumn("batch_block", block), target, ["batch_block"])
+        overwrite_partitions(changed, seen, ["batch_block"])
+    elif not has_partitions(target, "batch_block"):
+        return detail
+    cleaned = read_back(spark, target, blocked.schema)
+    return cleaned.join(current, "batch_block", "left_semi").select(*detail.columns)
 
 
 def partition_detail_by_day(spark: SparkSession, folder: str) -> DataFrame:

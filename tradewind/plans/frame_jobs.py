@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.sources import storage
 from tradewind.schemas import with_field
 from tradewind.functions.timecols import epoch_millis_to_timestamp
 from tradewind.operators import frame_audit
@@ -110,7 +110,7 @@ def land_frames_to_topic(spark: SparkSession, folder: str, topic_path: str | Non
     staged = run_folder(spark, "landed_topic_staging", folder)
     encoded.write.parquet(staged)
     todo = spark.read.parquet(staged)
-    if os.path.exists(ledger):
+    if storage.exists(ledger):
         todo = todo.join(spark.read.parquet(ledger), "frame_no", "left_anti")
     if todo.limit(1).count():
         appended = topic_io.append_records(spark, todo, topic_path, TOPIC_NAME, 1, "frame_no")

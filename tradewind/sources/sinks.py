@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tradewind.sources import storage
+
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions present in ``df``."""
@@ -50,4 +51,4 @@ def staged(df: DataFrame, path: str) -> DataFrame:
 
 def has_partitions(path: str, column: str) -> bool:
     """True when a partitioned table folder holds at least one ``column=<value>`` partition."""
-    return os.path.isdir(path) and any(name.startswith(f"{column}=") for name in os.listdir(path))
+    return any(name.startswith(f"{column}=") for name in storage.names(path))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from tradewind.sources import storage
 from tradewind.sources.sinks import has_partitions
 
 
@@ -41,15 +42,13 @@ class KeyedStateTable:
     def _check_layout(self) -> None:
         """Record the bucket count on first write; refuse to mix layouts later."""
         marker = self.path.rstrip("/") + "_layout.json"
-        if os.path.exists(marker):
-            with open(marker) as f:
-                stored = json.load(f)["buckets"]
+        layout = storage.read_text(marker)
+        if layout is not None:
+            stored = json.loads(layout)["buckets"]
             if stored != self.buckets:
                 raise ValueError(f"state table at {self.path} uses {stored} buckets, not {self.buckets}")
             return
-        os.makedirs(os.path.dirname(marker) or ".", exist_ok=True)
-        with open(marker, "w") as f:
-            json.dump({"buckets": self.buckets, "key": self.key, "version": self.version}, f)
+        storage.write_text(marker, json.dumps({"buckets": self.buckets, "key": self.key, "version": self.version}))
 
     def upsert(self, spark: SparkSession, changes: DataFrame) -> None:
         self._check_layout()

@@ -8,11 +8,11 @@ topic instead.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.sources import storage
 from tradewind.functions.avro import from_avro_envelope, to_avro_envelope
 from tradewind.schemas import TOPIC
 
@@ -25,7 +25,7 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_path(path: str) -> str:
     """The file stream source lists folders; a single Parquet file is addressed as a one-file glob."""
-    if os.path.isfile(path):
+    if storage.is_file(path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -56,13 +56,13 @@ def encode(envelopes: DataFrame, keep: list[str]) -> DataFrame:
     return envelopes.select(*keep, to_avro_envelope(env, envelopes.sparkSession).alias("value"))
 
 
-def next_offsets(spark: SparkSession, topic_path: str, topic: str) -> dict[int, int]:
-    """Next free offset of each partition of ``topic`` in a topic folder (empty when the folder is new)."""
-    if not os.path.exists(topic_path):
+def next_offsets(spark: SparkSession, topic_path: str, topic: str | None) -> dict[int, int]:
+    """Next free offset of each partition of ``topic`` (or of all records) in a topic folder (empty when the folder is new)."""
+    if not storage.exists(topic_path):
         return {}
     rows = (
         read_topic(spark, topic_path)
-        .filter(F.col("topic") == topic)
+        .filter(F.col("topic") == topic if topic else F.lit(True))
         .groupBy("partition")
         .agg(F.max("offset").alias("m"))
         .collect()

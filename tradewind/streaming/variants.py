@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tradewind.sources import storage
 from tradewind.streaming.pipeline import _trigger, topic_source, trade_rows
 from tradewind.streaming.settings import StreamSettings
 from tradewind.streaming.sinks import BatchPartitionWriter
@@ -288,11 +289,9 @@ class LateTradeWriter:
         self.delay_us = delay_seconds * 1_000_000
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        import os
-
         df = df.persist()
         cutoff = None
-        if os.path.exists(self.maxima):
+        if storage.exists(self.maxima):
             prior = self.spark.read.parquet(self.maxima).filter(F.col("batch_id") <= batch_id - 2)
             m = prior.agg(F.max("max_us").alias("m")).collect()[0]["m"]
             cutoff = None if m is None else m - self.delay_us

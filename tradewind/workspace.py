@@ -33,7 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A folder for ``job`` over input ``source``; separate inputs never share outputs."""
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "tradewind", job, tag)
 
 
