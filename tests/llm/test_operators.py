@@ -52,7 +52,7 @@ def test_every_token_is_packed_once(documents, texts):
     assert rows.doc_key.nunique() == len(texts) and filled.max() <= 64
     for _, pieces in rows.sort_values("offset").groupby("sequence_id"):
         assert pieces.offset.tolist() == [0, *pieces.length.cumsum()[:-1]]
-    room = (64 - filled).groupby(filled.index >> 33).sum()
+    room = (64 - filled).groupby(filled.index // (1 << 33)).sum()
     assert (room < 64).all()  # less than one sequence for each task
 
 
