@@ -9,7 +9,10 @@ trades survive because they make the group size a larger multiple.
 
 The plan avoids putting any large batch or group of copies in one task:
 
-* group sizes come from a hash aggregate with map-side combining, and each
+* rows are first counted per batch and hash bucket of those columns. k divides
+  every group, so also every bucket; a batch with a bucket of one row was
+  written once, and its rows are not grouped any further;
+* for the others, group sizes come from a hash aggregate with map-side combining, and each
   batch's write count from the small set of distinct sizes it has;
 * rows of batches written once (almost all) pass through an anti-join
   against the replayed batches, a set the planner broadcasts while small;
@@ -27,6 +30,14 @@ from tradewind.functions.numeric import array_gcd
 
 _ALL_BUT_UUID = ["batch_id", "ingest_timestamp", "trade_conditions", "price", "symbol", "trade_timestamp", "volume"]
 SALTS = 64
+#: Hash buckets in which the rows of a batch are counted.
+BUCKETS = 4096
+
+
+def possibly_replayed(detail: DataFrame) -> DataFrame:
+    """``batch_id`` of every batch that may have been written more than once, and of few others."""
+    counts = detail.groupBy("batch_id", F.pmod(F.xxhash64(*_ALL_BUT_UUID), F.lit(BUCKETS)).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("batch_id").agg(F.min("n").alias("least")).where("least > 1").select("batch_id")
 
 
 def batch_write_counts(detail: DataFrame) -> DataFrame:
@@ -45,7 +56,8 @@ def without_replays(detail: DataFrame) -> DataFrame:
     cols = detail.columns
     checkpoint_root(detail.sparkSession)
     # The replayed batches, computed once (reliable checkpoint); broadcast only under a checked bound.
-    replayed = batch_write_counts(detail).filter(F.col("writes") > 1).checkpoint()
+    suspects = detail.join(possibly_replayed(detail), "batch_id", "left_semi")
+    replayed = batch_write_counts(suspects).filter(F.col("writes") > 1).checkpoint()
     n_replayed = replayed.count()
     if n_replayed == 0:
         return detail.select(*cols)
