@@ -78,22 +78,22 @@ def _scan_local(alpha: float):
     keep = 1.0 - alpha
 
     def run(batches):
-        last_key, acc, pos = None, 0.0, 0
+        last_key, acc, seen = None, 0.0, 0
         for pdf in batches:
-            syms = pdf["symbol"].tolist()
-            bks = pdf["_bucket"].tolist()
-            prices = pdf["price"].tolist()
-            local = [0.0] * len(prices)
-            posv = [0] * len(prices)
-            for i, p in enumerate(prices):
-                key = (syms[i], bks[i])
-                if key != last_key:
-                    last_key, acc, pos = key, 0.0, 0
-                acc = keep * acc + alpha * p
-                pos += 1
-                local[i] = acc
-                posv[i] = pos
-            yield pdf.assign(_local=local, _pos=posv)
+            if pdf.empty:
+                continue
+            runs = ((pdf["symbol"] != pdf["symbol"].shift()) | (pdf["_bucket"] != pdf["_bucket"].shift())).cumsum().rename("_run")
+            by_run = pdf["price"].groupby(runs)
+            pos = by_run.cumcount() + 1
+            # pandas starts at the first price instead of 0 and skips NaN
+            local = by_run.ewm(alpha=alpha, adjust=False).mean().droplevel(0) - keep**pos * by_run.transform("first")
+            local = local.mask(pdf["price"].isna().groupby(runs).cummax())
+            if (pdf["symbol"].iloc[0], pdf["_bucket"].iloc[0]) == last_key:  # the run goes on from the batch before
+                going_on = runs == runs.iloc[0]
+                local = local.where(~going_on, local + keep**pos * acc)
+                pos = pos.where(~going_on, pos + seen)
+            last_key, acc, seen = (pdf["symbol"].iloc[-1], pdf["_bucket"].iloc[-1]), local.iloc[-1], pos.iloc[-1]
+            yield pdf.assign(_local=local, _pos=pos)
 
     return run
 
