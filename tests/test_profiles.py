@@ -3,7 +3,9 @@
 import math
 import os
 from collections import defaultdict
+from datetime import datetime, timedelta
 
+from tradewind.operators.profiles import FLAT_SPREAD, trade_anomaly_scores
 from tradewind.operators.replays import without_replays
 from tradewind.plans import detail_jobs
 
@@ -42,6 +44,16 @@ def test_anomaly_scores_match_brute_force(spark, sf001):
     assert checked > 0
 
 
+def test_a_move_after_constant_prices_has_a_score(spark):
+    start = datetime(2026, 3, 2, 12)
+    prices = [100.1] * 40 + [100.2]
+    rows = [("A", start + timedelta(seconds=20 * i), p, 3.0, 1) for i, p in enumerate(prices)]
+    scored = trade_anomaly_scores(spark.createDataFrame(rows, "symbol string, trade_timestamp timestamp, price double, volume double, batch_id long"))
+    scores = [(r.history, r.price_z, r.size_z) for r in scored.orderBy("trade_timestamp").collect()]
+    assert all(s[1:] == ((0.0, 0.0) if s[0] >= 5 else (None, None)) for s in scores[:-1])
+    assert math.isclose(scores[-1][1], math.log(100.2 / 100.1) / FLAT_SPREAD, rel_tol=1e-9) and scores[-1][2] == 0
+
+
 def test_volume_forecast_matches_brute_force(spark, sf001):
     vols = defaultdict(float)
     for r in _clean_rows(spark, sf001):

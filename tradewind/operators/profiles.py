@@ -11,6 +11,8 @@ from tradewind.operators.directory import symbol_kinds
 
 TS = "trade_timestamp"
 PROFILE_COLUMNS = ["log_trades", "mean_return", "return_vol", "log_notional", "night", "morning", "afternoon", "evening"]
+#: Spread of log values, about one basis point, that a history of equal values is given.
+FLAT_SPREAD = 1e-4
 
 
 def symbol_profiles(trades: DataFrame) -> DataFrame:
@@ -57,13 +59,14 @@ def symbol_clusters(trades: DataFrame, directory: DataFrame, k: int = 8, seed: i
 
 
 def trade_anomaly_scores(trades: DataFrame, lookback_minutes: int = 15, min_history: int = 5) -> DataFrame:
-    """Robust-enough z-scores of each trade's log price and log size against the symbol's previous minutes.
-
-    History is summarised per (symbol, minute) (count, sum, sum of squares),
-    a window over those summaries adds up the previous ``lookback_minutes``
-    minutes, and each trade joins its own minute's history. ``score`` is the
-    larger absolute z-score; it is null with fewer than ``min_history`` trades
-    of history.
+    """Z-scores of each trade's log price and log size against the symbol's previous minutes.
+
+    History is summarised per (symbol, minute) as count, mean and squared
+    deviations. The summaries of the previous ``lookback_minutes`` minutes are
+    merged, and each trade joins its own minute's history. Where all values of
+    the history are equal, ``FLAT_SPREAD`` stands in for their spread: an equal
+    value scores 0, and the smallest move has a score. ``score`` is the larger
+    absolute z-score; it is null with fewer than ``min_history`` trades of history.
     """
     rows = trades.filter(F.col("symbol").isNotNull() & F.col(TS).isNotNull() & (F.col("price") > 0)).select(
         "symbol", TS, "price", "volume", "batch_id",
@@ -71,25 +74,40 @@ def trade_anomaly_scores(trades: DataFrame, lookback_minutes: int = 15, min_hist
         F.when(F.col("volume") > 0, F.ln("volume")).alias("_lv"),
         utc_minute(TS).alias("minute"),
     )
-    per_minute = rows.groupBy("symbol", "minute").agg(
-        F.count("_lp").alias("n_p"), F.sum("_lp").alias("s_p"), F.sum(F.col("_lp") * F.col("_lp")).alias("q_p"),
-        F.count("_lv").alias("n_v"), F.sum("_lv").alias("s_v"), F.sum(F.col("_lv") * F.col("_lv")).alias("q_v"),
-    ).withColumn("_m", (F.unix_micros("minute") / MICROS_PER_MINUTE).cast("bigint"))
-    back = Window.partitionBy("symbol").orderBy("_m").rangeBetween(-lookback_minutes, -1)
-    hist = per_minute.select(
-        "symbol", "minute", *[F.sum(c).over(back).alias(f"h_{c}") for c in ["n_p", "s_p", "q_p", "n_v", "s_v", "q_v"]]
-    )
 
-    def z(x, n, s, q):
-        mean = F.col(s) / F.col(n)
-        var = F.col(q) / F.col(n) - mean * mean
-        return F.when((F.col(n) >= min_history) & (var > 1e-18), (F.col(x) - mean) / F.sqrt(var))
+    def summary(x):
+        spread = F.var_pop(x) * F.count(x)
+        return F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), spread.alias("squares"), F.min(x).alias("low"), F.max(x).alias("high"))
+
+    per_minute = rows.groupBy("symbol", "minute").agg(summary("_lp").alias("p"), summary("_lv").alias("v"))
+    back = Window.partitionBy("symbol").orderBy((F.unix_micros("minute") / MICROS_PER_MINUTE).cast("bigint")).rangeBetween(-lookback_minutes, -1)
+    # One summary per minute, so no list is longer than the look-back.
+    hist = per_minute.select("symbol", "minute", *[F.filter(F.collect_list(c).over(back), lambda m: m["n"] > 0).alias(f"h_{c}") for c in ("p", "v")])
+
+    def total(minutes, value):
+        return F.aggregate(minutes, F.lit(0.0), lambda acc, m: acc + value(m))
+
+    for c in ("p", "v"):
+        minutes = F.col(f"h_{c}")
+        hist = hist.withColumn(f"n_{c}", total(minutes, lambda m: m["n"]))
+        hist = hist.withColumns({
+            f"low_{c}": F.array_min(minutes["low"]),
+            f"high_{c}": F.array_max(minutes["high"]),
+            f"mean_{c}": F.when(F.col(f"n_{c}") > 0, total(minutes, lambda m: m["n"] * m["mean"]) / F.col(f"n_{c}")),
+        })
+        mean = F.col(f"mean_{c}")
+        hist = hist.withColumn(f"squares_{c}", total(minutes, lambda m: m["squares"] + m["n"] * (m["mean"] - mean) * (m["mean"] - mean))).drop(f"h_{c}")
+
+    def z(x, c):
+        n, flat = F.col(f"n_{c}"), F.col(f"low_{c}") == F.col(f"high_{c}")
+        moved = F.when(flat, (F.col(x) - F.col(f"low_{c}")) / FLAT_SPREAD).otherwise((F.col(x) - F.col(f"mean_{c}")) / F.sqrt(F.col(f"squares_{c}") / n))
+        return F.when(n >= max(min_history, 1), moved)
 
     scored = rows.join(hist, ["symbol", "minute"], "left").select(
         "symbol", TS, "price", "volume", "batch_id",
-        F.coalesce("h_n_p", F.lit(0)).cast("bigint").alias("history"),
-        z("_lp", "h_n_p", "h_s_p", "h_q_p").alias("price_z"),
-        z("_lv", "h_n_v", "h_s_v", "h_q_v").alias("size_z"),
+        F.coalesce("n_p", F.lit(0)).cast("bigint").alias("history"),
+        z("_lp", "p").alias("price_z"),
+        z("_lv", "v").alias("size_z"),
     )
     return scored.withColumn("score", F.greatest(F.abs("price_z"), F.abs("size_z")))
 
