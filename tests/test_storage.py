@@ -54,3 +54,13 @@ def test_clean_copy_follows_a_growing_table(spark, sf001, scratch):
     history.where(F.col("batch_id") > half).write.mode("append").parquet(table)
     after, expected = cleaned()
     assert after == expected > before
+
+
+def test_clean_copy_keeps_trades_without_a_batch(spark, sf001, scratch):
+    table = os.path.join(scratch, "detail_history.parquet")
+    few = spark.read.parquet(os.path.join(sf001, "detail_history.parquet")).limit(20)
+    few.withColumn("batch_id", F.when(F.col("price") > few.agg(F.median("price")).first()[0], F.col("batch_id"))).write.parquet(table)
+    without = spark.read.parquet(table).where("batch_id is null")
+    for _ in range(2):  # the second run finds the block unchanged
+        kept = detail_jobs.dedupe_replayed_batches(spark, scratch).where("batch_id is null")
+        assert {r.uuid for r in kept.collect()} == {r.uuid for r in without.collect()} != set()

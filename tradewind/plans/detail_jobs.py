@@ -7,7 +7,10 @@ copies that retried micro-batches appended (``operators.replays``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.schemas import with_field
@@ -197,6 +200,11 @@ def summary_detail_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 BATCH_BLOCK = 1000
 
 
+def _equal(a: DataFrame, b: DataFrame, columns: list[str]) -> Column:
+    """Rows agree in ``columns``, nulls included: rows without a batch form a block of their own."""
+    return reduce(and_, (a[c].eqNullSafe(b[c]) for c in columns))
+
+
 def dedupe_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a copy of the detail table without the extra rows of replayed micro-batches.
 
@@ -216,16 +224,17 @@ def dedupe_replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     )
     changed = current
     if has_partitions(seen, "batch_block"):
-        changed = current.join(read_back(spark, seen, current.schema), ["batch_block", "rows", "content"], "left_anti")
+        before = read_back(spark, seen, current.schema)
+        changed = current.join(before, _equal(current, before, current.columns), "left_anti")
     changed = staged(changed.select(*current.columns), run_folder(spark, "detail_by_block_changes", folder))
     if not changed.isEmpty():
-        fixed = without_replays(blocked.join(changed, "batch_block", "left_semi").select(*detail.columns))
+        fixed = without_replays(blocked.join(changed, _equal(blocked, changed, ["batch_block"]), "left_semi").select(*detail.columns))
         overwrite_partitions(fixed.withColumn("batch_block", block), target, ["batch_block"])
         overwrite_partitions(changed, seen, ["batch_block"])
     elif not has_partitions(target, "batch_block"):
         return detail
     cleaned = read_back(spark, target, blocked.schema)
-    return cleaned.join(current, "batch_block", "left_semi").select(*detail.columns)
+    return cleaned.join(current, _equal(cleaned, current, ["batch_block"]), "left_semi").select(*detail.columns)
 
 
 def partition_detail_by_day(spark: SparkSession, folder: str) -> DataFrame:
