@@ -23,7 +23,8 @@ def texts():
     made = [" ".join(rng.choices(words, k=rng.randint(5, 120))) for _ in range(60)]
     near = [t.replace(t.split()[7], "changed", 1) for t in made[:12] if len(t.split()) > 60]
     lines = ["\n".join(made[i : i + 3]) for i in range(0, 30, 3)]
-    return [None, "", "  ", "one", *made, *made[:5], *near, *lines, "long " * 5000]
+    short = ["All rights reserved.\n\n1 2 3 4", "all rights reserved.\n\n1 2 3 4 5\none"]
+    return [None, "", "  ", "one", *made, *made[:5], *near, *lines, "long " * 5000, *short]
 
 
 @pytest.fixture(scope="module")
@@ -83,9 +84,9 @@ def test_repeated_lines_equal_brute_force(documents, texts, nothing):
     for i in [r.doc_id for r in documents.select("doc_id").collect()]:
         kept = []
         for line in (texts[i] or "").split("\n"):
-            words = set(line.split())
-            repeats = len(words) >= 5 and any(len(words & s) >= 0.8 * len(words | s) for s in seen)
-            if len(words) >= 5:
+            words = set(line.lower().split())
+            repeats = bool(words) and any(len(words & s) >= 0.8 * len(words | s) for s in seen)
+            if words:
                 seen.append(words)
             if not repeats:
                 kept.append(line)
