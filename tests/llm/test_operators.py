@@ -79,6 +79,22 @@ def test_near_duplicate_classes_equal_brute_force(documents, texts, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def test_partners_beyond_the_closest_are_tried(spark, tmp_path, monkeypatch):
+    """Two classes joined by one link, 1 to 3, where made-up signatures put other partners first for both."""
+    def text(*edits):
+        return " ".join(f"x{i}" if i % 60 in edits else f"w{i}" for i in range(900))
+
+    texts = [text(), text(0, 30), text(15), text(0), text(0, 30, 45)]
+    signs = np.zeros((5, near_duplicates.REGISTERS), dtype=np.uint8)
+    signs[3, :40] = signs[4, :20] = 1
+    buckets = [[7, 9], [7, 8], [7, 9], [7, 9], [7, 8]]
+    signed = spark.createDataFrame([(i, bytearray(s.tobytes()), b) for i, (s, b) in enumerate(zip(signs, buckets))], "row long, signature binary, buckets array<long>")
+    table = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    monkeypatch.setattr(near_duplicates, "sign_texts", lambda _: signed)
+    found = near_duplicates.near_duplicate_components(table, table.select("row"), str(tmp_path)).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(5), 0)
+
+
 def test_repeated_lines_equal_brute_force(documents, texts, nothing):
     seen, expected = [], {}
     for i in [r.doc_id for r in documents.select("doc_id").collect()]:

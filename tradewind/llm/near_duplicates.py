@@ -12,7 +12,9 @@ not expanded into pairs. First each member is compared with the bucket's hub,
 the member whose buckets are fullest, and linked documents form classes. Then
 members of different classes are compared by their signatures, block by block,
 and each member names its closest partner in every other class. All links are
-verified on the exact shingle counts.
+verified on the exact shingle counts. Where classes stay apart although members
+have further partners, each names more of them in the next round, until none is
+left.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ REGISTERS = 400
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 #: Members of a bucket that are compared in one go.
 BLOCK = 512
+#: In each round a member names so many times more partners per class than in the one before.
+MORE_PARTNERS = 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,22 +144,32 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(axis=1), pa.float64())
 
 
-def _closest_elsewhere(members: pa.Table) -> pa.Table:
-    """For each member of each block of a bucket, the closest one in every other class whose signature agrees enough."""
+def _closest_elsewhere(members: pa.Table, partners: int) -> pa.Table:
+    """For each member of each block of a bucket, the closest ``partners`` in every other class whose signatures agree enough.
+
+    ``open`` is the pair's bucket if one of its members there has further partners, else null.
+    """
     members = members.sort_by([(c, "ascending") for c in ("bucket", "first", "second", "row")])
     block, rows, classes = (np.stack([members.column(c).to_numpy() for c in names]) for names in (("bucket", "first", "second"), ("row",), ("component",)))
     all_signs = np.frombuffer(b"".join(members.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
     edges = np.flatnonzero(np.r_[True, (block[:, 1:] != block[:, :-1]).any(axis=0), True])
-    found = []
+    found, buckets, is_open = [], [], []
     for start, end in zip(edges[:-1], edges[1:], strict=True):
         row, component, signs = rows[0, start:end], classes[0, start:end], all_signs[start:end]
+        named, further = len(found), False
         for i in range(len(row)):
             agreement = (signs == signs[i]).mean(axis=1)
             near = np.flatnonzero((agreement >= LEAST_AGREEMENT) & (component != component[i]))
-            near = near[np.lexsort((row[near], -agreement[near]))]
-            found += [(row[i], row[j]) for j in near[np.unique(component[near], return_index=True)[1]]]
-    pairs = np.unique(np.sort(np.asarray(found, dtype=np.int64).reshape(-1, 2), axis=1), axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            near = near[np.lexsort((row[near], -agreement[near], component[near]))]
+            rank = np.arange(len(near)) - np.searchsorted(component[near], component[near])
+            found += [(row[i], row[j]) for j in near[rank < partners]]
+            further |= bool((rank >= partners).any())
+        buckets += [block[0, start]] * (len(found) - named)
+        is_open += [further] * (len(found) - named)
+    pairs = np.sort(np.asarray(found, dtype=np.int64).reshape(-1, 2), axis=1)
+    is_open = np.asarray(is_open, dtype=bool)
+    named = np.unique(np.column_stack([pairs, is_open, np.where(is_open, np.asarray(buckets, dtype=np.int64), 0)]), axis=0)
+    return pa.table({"a": named[:, 0], "b": named[:, 1], "open": pa.array(named[:, 3], mask=named[:, 2] == 0)})
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -183,21 +197,36 @@ def near_duplicate_components(texts: DataFrame, distinct: DataFrame, folder: str
     classes = connected_components(links, f"{folder}/hub-classes")
 
     # A bucket of two has been compared already; in larger ones members of different classes are left to compare.
-    labelled = members.where("members > 2").join(classes, F.col("row") == F.col("node"), "left").select("row", "bucket", "members", F.coalesce("component", "row").alias("component"))
+    left, tested, partners = members.where("members > 2"), to_hubs, 1
+    while True:
+        step = f"{folder}/partners-{partners}"
+        named = staged(_named_partners(left, classes, signs, partners), f"{step}/named")
+        pairs = staged(named.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), f"{step}/pairs")
+        found = staged(_verified(pairs, texts), f"{step}/links")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            classes = connected_components(links, f"{step}/classes")
+        still_open = named.where("open is not null").select(F.col("open").alias("bucket")).distinct()
+        if still_open.isEmpty():
+            return classes
+        left, tested, partners = left.join(still_open, "bucket", "left_semi"), tested.unionByName(pairs), partners * MORE_PARTNERS
+
+
+def _named_partners(members: DataFrame, classes: DataFrame, signs: DataFrame, partners: int) -> DataFrame:
+    """The pairs of ``_closest_elsewhere`` in all buckets whose members are in different classes."""
+    labelled = members.join(classes, F.col("row") == F.col("node"), "left").select("row", "bucket", "members", F.coalesce("component", "row").alias("component"))
     unsettled = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     tasks = max(1, members.count() // (8 * BLOCK))
-    compared = (
+    return (
         labelled.join(unsettled, "bucket").join(signs, "row")
         .withColumn("own", F.pmod(F.xxhash64("row"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
         .groupBy(F.pmod(F.xxhash64("bucket", "first", "second"), F.lit(tasks)).alias("task"))
-        .applyInArrow(_closest_elsewhere, "a long, b long")
+        .applyInArrow(lambda table: _closest_elsewhere(table, partners), "a long, b long, open long")
         .distinct()
     )
-    others = staged(compared.join(to_hubs, ["a", "b"], "left_anti"), f"{folder}/other-pairs")
-    return connected_components(links.unionByName(_verified(others, texts)), f"{folder}/classes")
 
 
 def duplicate_classes(documents: DataFrame) -> DataFrame:
