@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from tradewind.llm.ordered import in_turn_order, stream_groups
+from tradewind.llm.ordered import in_turn_order
+from tradewind.operators.ordered_groups import stream_groups
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"

@@ -27,7 +27,8 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.ordered import in_turn_order, stream_groups
+from tradewind.llm.ordered import in_turn_order
+from tradewind.operators.ordered_groups import stream_groups
 
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 2, 3, 2, 1
