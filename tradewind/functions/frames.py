@@ -41,8 +41,6 @@ _TRADE = (
 )
 CLEAN_FRAME_SCHEMA = rf"^OBJECT<data: (?:VOID|ARRAY<VOID>|ARRAY<{_TRADE}>), type: (?:STRING|VOID)>$"
 
-_END_MARK = "end-of-landed-line"
-
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,10 +52,12 @@ def parse(value) -> Column:
     Spark's parser stops after the first value and ignores what follows. So the
     line is parsed as the first element of an array whose second element is a
     mark; anything before or after the value moves the mark or breaks the array.
+    The mark is a digest of the line, which no line can hold itself.
     """
     line = _c(value)
-    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
-    whole = (F.try_variant_get(framed, "$[1]", "string") == _END_MARK) & ~F.contains(line, F.lit(_END_MARK))
+    mark = F.sha2(line, 256)
+    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(framed, "$[1]", "string") == mark
     return F.when(whole, F.variant_get(framed, "$[0]", "variant"))
 
 

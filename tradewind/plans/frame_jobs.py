@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.sources import storage
-from tradewind.schemas import with_field
+from tradewind.schemas import TOPIC, with_field
 from tradewind.functions.timecols import epoch_millis_to_timestamp
 from tradewind.operators import frame_audit
 from tradewind.operators.trades import conditions_json, explode_trades
 from tradewind.sources import tables as T
 from tradewind.sources import topic as topic_io
-from tradewind.sources.sinks import overwrite_partitions, read_back
+from tradewind.sources.landing import TopicLanding
+from tradewind.sources.sinks import overwrite_partitions, read_back, staged
 from tradewind.workspace import job_folder, run_folder
 
 TOPIC_NAME = "market-trades"
@@ -55,9 +57,7 @@ def validated(spark: SparkSession, frames: DataFrame, folder: str) -> DataFrame:
         F.when(F.col("reason").isNull(), J.envelope_data(F.col("_v"))).alias("data"),
         F.when(F.col("reason").isNull(), J.envelope_type(F.col("_v"))).alias("type"),
     )
-    staged = run_folder(spark, "validated_frames", folder)
-    checked.write.parquet(staged)
-    return spark.read.parquet(staged)
+    return staged(checked, run_folder(spark, "validated_frames", folder))
 
 
 def quarantine(checked: DataFrame, target: str, run_id: str) -> None:
@@ -89,30 +89,26 @@ def backfill_detail_from_frames(spark: SparkSession, folder: str, run_id: str =
     ).select(*rows.columns)
 
 
-def encode_accepted_frames(frames: DataFrame) -> DataFrame:
-    """``(frame_no, value)``: the bare Avro datum of each accepted frame's data and type."""
-    env = frame_audit.accepted_envelopes(frames, ["frame_no"])
-    return topic_io.encode(env, ["frame_no"])
+def land_frames_to_topic(spark: SparkSession, folder: str, topic_path: str | None = None, reached: Callable[[str], None] = lambda step: None) -> DataFrame:
+    """Validate frames, quarantine rejects, encode the rest and append them to a topic folder, each frame once.
 
-
-def land_frames_to_topic(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
-    """Validate frames, quarantine rejects, encode the rest and append them to a topic folder.
-
-    A ledger of landed ``frame_no`` values beside the topic makes the landing
-    idempotent: a re-run appends only frames not landed before.
+    The topic's files keep the ``frame_no`` of each record, so a later run
+    appends only frames that have not landed. A run stopped at any write leaves
+    no frame out and none twice once the job is run again. ``reached`` is called
+    after each step of the landing.
     """
     checked = validated(spark, _frames(spark, folder), folder)
     quarantine(checked, job_folder(spark, "frame_quarantine", folder), "landing")
     encoded = topic_io.encode(checked.filter(F.col("reason").isNull()).select("frame_no", "data", "type"), ["frame_no"])
-    if topic_path is None:
-        topic_path = job_folder(spark, "landed_topic", folder)
-    ledger = topic_path.rstrip("/") + "_landed_frames"
-    staged = run_folder(spark, "landed_topic_staging", folder)
-    encoded.write.parquet(staged)
-    todo = spark.read.parquet(staged)
-    if storage.exists(ledger):
-        todo = todo.join(spark.read.parquet(ledger), "frame_no", "left_anti")
-    if todo.limit(1).count():
-        appended = topic_io.append_records(spark, todo, topic_path, TOPIC_NAME, 1, "frame_no")
-        appended.select("frame_no").write.mode("append").parquet(ledger)
-    return spark.read.parquet(staged).select("frame_no", "value")
+    landing = TopicLanding(spark, topic_path or job_folder(spark, "landed_topic", folder), TOPIC_NAME, reached=reached)
+    landing.complete()
+    numbered = with_field(TOPIC, "frame_no", "bigint")
+    new = encoded
+    if storage.exists(landing.path):
+        new = encoded.join(spark.read.schema(numbered).parquet(landing.path), "frame_no", "left_anti")
+    new = staged(new, run_folder(spark, "landed_topic_staging", folder))
+    if not new.isEmpty():
+        landing.land(landing.next_batch, new, ["frame_no"])
+    if not storage.exists(landing.path):
+        return new
+    return spark.read.schema(numbered).parquet(landing.path).join(encoded.select("frame_no"), "frame_no", "left_semi").select("frame_no", "value")

@@ -20,8 +20,8 @@ def read_frame_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_frame_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Landed files as a stream: each new file's lines arrive in the next micro-batch."""
-    reader = spark.readStream.format("text")
+    """Landed files as a stream: each new file's lines arrive in the next micro-batch (files may be nested by hour)."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _with_file(reader.load(path))

@@ -28,19 +28,26 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.load(path)
 
 
-def create_namespace(spark: SparkSession, name: str) -> None:
+def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if missing and make it current."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}`" + (f" LOCATION '{location}'" if location else ""))
     spark.catalog.setCurrentDatabase(name)
 
 
-def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str | None = None, partition_by: list[str] | None = None, replace: bool = False) -> None:
-    """Create a Parquet catalog table if missing; ``replace`` drops it first (an explicit reset)."""
+def create_table(
+    spark: SparkSession, name: str, schema_ddl: str, location: str | None = None, partition_by: list[str] | None = None, replace: bool = False, fmt: str = "parquet"
+) -> None:
+    """Create a catalog table if missing; ``replace`` drops it first (an explicit reset).
+
+    Partitions that lie at ``location`` already, written before the catalog knew the table, are found again.
+    """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts}{loc}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING {fmt}{parts}{loc}")
+    if partition_by and location and storage.exists(location):
+        spark.catalog.recoverPartitions(name)
 
 
 def staged(df: DataFrame, path: str) -> DataFrame:

@@ -53,3 +53,14 @@ def write_text(path: str, text: str) -> None:
     if not files.rename(written, location):  # some stores do not rename onto an existing file
         files.delete(location, False)
         files.rename(written, location)
+
+
+def move(source: str, target: str) -> None:
+    """Move a file by one rename; its folder is made, and a file that has already arrived is left as it is."""
+    files, location = _located(source)
+    _, destination = _located(target)
+    if files.exists(destination):
+        return
+    files.mkdirs(destination.getParent())
+    if not files.rename(location, destination):
+        raise OSError(f"cannot move {source} to {target}")

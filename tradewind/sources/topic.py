@@ -1,4 +1,4 @@
-"""The message topic: batch and streaming reads of a topic folder, decoding and appending.
+"""The message topic: batch and streaming reads of a topic folder, decoding and encoding.
 
 Offline, the topic is a folder of Parquet files in the broker's record
 layout (key, value, topic, partition, offset, timestamp, timestampType). With
@@ -56,75 +56,12 @@ def encode(envelopes: DataFrame, keep: list[str]) -> DataFrame:
     return envelopes.select(*keep, to_avro_envelope(env, envelopes.sparkSession).alias("value"))
 
 
-def next_offsets(spark: SparkSession, topic_path: str, topic: str | None) -> dict[int, int]:
-    """Next free offset of each partition of ``topic`` (or of all records) in a topic folder (empty when the folder is new)."""
+def next_offsets(spark: SparkSession, topic_path: str) -> dict[tuple[str, int], int]:
+    """Next free offset of each (topic, partition) in a topic folder (empty when the folder is new)."""
     if not storage.exists(topic_path):
         return {}
-    rows = (
-        read_topic(spark, topic_path)
-        .filter(F.col("topic") == topic if topic else F.lit(True))
-        .groupBy("partition")
-        .agg(F.max("offset").alias("m"))
-        .collect()
-    )
-    return {r["partition"]: r["m"] + 1 for r in rows}
-
-
-def dense_index(df: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``_index``, dense from 0 in ``order``, without a single-task window.
-
-    The rows are range-partitioned and sorted, checkpointed so the numbering
-    is stable, counted per Spark partition (one small row each), and each row
-    adds the count of all earlier partitions to its position in its own.
-    """
-    from tradewind.workspace import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    staged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-        .checkpoint()
-    )
-    counts = sorted((r["_pid"], r["n"]) for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect())
-    before, total = [], 0
-    for pid, n in counts:
-        before += [F.lit(pid), F.lit(total)]
-        total += n
-    start = F.create_map(*before)[F.col("_pid")] if before else F.lit(0)
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return staged.withColumn("_index", start + local).drop("_pid", "_mid")
-
-
-def append_records(
-    spark: SparkSession,
-    values: DataFrame,
-    topic_path: str,
-    topic: str,
-    partitions: int = 1,
-    order: str = "frame_no",
-) -> DataFrame:
-    """Append keyless records to a topic folder, offsets dense from each partition's next free offset."""
-    starts = next_offsets(spark, topic_path, topic)
-    spread = values.withColumn("partition", F.pmod(F.xxhash64(order), F.lit(partitions)).cast("int"))
-    with_index = dense_index(spread, ["partition", order])
-    firsts = with_index.groupBy("partition").agg(F.min("_index").alias("_first"))
-    if starts:
-        start_of = F.coalesce(F.create_map(*[x for p, s in starts.items() for x in (F.lit(p), F.lit(s))])[F.col("partition")], F.lit(0))
-    else:
-        start_of = F.lit(0)
-    records = with_index.join(firsts, "partition").select(
-        F.lit(None).cast("binary").alias("key"),
-        "value",
-        F.lit(topic).alias("topic"),
-        "partition",
-        (start_of + F.col("_index") - F.col("_first")).cast("bigint").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-        order,
-    )
-    records.drop(order).write.mode("append").parquet(topic_path)
-    return records
+    last = read_topic(spark, topic_path).groupBy("topic", "partition").agg(F.max("offset").alias("last"))
+    return {(r["topic"], r["partition"]): r["last"] + 1 for r in last.collect()}
 
 
 def publish_kafka(values: DataFrame, options: dict) -> None:

@@ -37,15 +37,17 @@ class BatchPartitionWriter:
             self.after_write(batch_id)
 
 
-class JdbcAppendWriter:
-    """Append each micro-batch to a JDBC table (at-least-once; JDBC has no partition overwrite)."""
+class CatalogTableWriter:
+    """Write each micro-batch into the catalog table ``name``, replacing an earlier attempt.
 
-    def __init__(self, url: str, table: str, columns: list[str], properties: dict | None = None):
-        self.url = url
-        self.table = table
-        self.columns = columns
-        self.properties = properties or {}
+    The table must be partitioned by ``batch_id``, its last column.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        out = df.select(*self.columns).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        out.write.mode("append").jdbc(self.url, self.table, properties=self.properties)
+        spark = df.sparkSession  # the query's own session: this setting reaches no other
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        columns = [c for c in spark.table(self.name).columns if c != "batch_id"]
+        df.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id")).write.insertInto(self.name, overwrite=True)
