@@ -134,9 +134,9 @@ def subscription_activity(spark: SparkSession, folder: str) -> DataFrame:
 # --- the summary's trigger and watermark, stated over the whole topic -------------------------
 
 
-def _batched_trades(spark: SparkSession, folder: str) -> DataFrame:
+def _batched_trades(spark: SparkSession, folder: str, table: str = T.TOPIC) -> DataFrame:
     """Trades tagged with their trigger batch, decoded once into a table the later steps read."""
-    records = triggers.with_trigger_batch(_records(spark, folder), TRIGGER_SECONDS)
+    records = triggers.with_trigger_batch(T.read_table(spark, folder, table), TRIGGER_SECONDS)
     rows = _trades(records, ["partition", "offset", "batch"])
     staged = run_folder(spark, "batched_trades", folder)
     rows.select(
@@ -168,6 +168,11 @@ def summary_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_changelog_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary changelog of the whole topic table."""
+    return summary_changelog(spark, folder, T.TOPIC)
+
+
+def summary_changelog(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The update-mode summary changelog rebuilt from a topic dump: one row per key per trigger batch that changed it.
 
     Each row holds the cumulative mean of price * volume of the key's kept
@@ -176,7 +181,7 @@ def summary_changelog_replay(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    rows = triggers.with_late_cutoff(_batched_trades(spark, folder), "trade_timestamp", WATERMARK_SECONDS)
+    rows = triggers.with_late_cutoff(_batched_trades(spark, folder, table), "trade_timestamp", WATERMARK_SECONDS)
     pv = F.col("price") * F.col("volume")
     per_batch = rows.filter(triggers.kept("trade_timestamp")).groupBy("symbol", "trade_timestamp", "batch").agg(
         F.sum(pv).alias("_s"), F.count(pv).alias("_n")

@@ -64,3 +64,9 @@ def move(source: str, target: str) -> None:
     files.mkdirs(destination.getParent())
     if not files.rename(location, destination):
         raise OSError(f"cannot move {source} to {target}")
+
+
+def size(path: str) -> int:
+    """Bytes of all files in a folder; none if it does not exist."""
+    files, location = _located(path)
+    return files.getContentSummary(location).getLength() if files.exists(location) else 0

@@ -12,6 +12,10 @@ TOPIC = "topic_records"
 FRAMES = "feed_frames"
 DIRECTORY = "symbol_directory"
 TICKERS = "ticker_requests"
+# One run of the streaming job: the topic it read and what it wrote.
+RUN_TOPIC = "run_topic"
+RUN_DETAIL = "run_detail"
+RUN_SUMMARY = "run_summary"
 
 
 def table_path(folder: str, name: str) -> str:
