@@ -24,8 +24,11 @@ from pyspark.sql.types import StructType
 
 from tradewind.sources import storage
 from tradewind.sources.sinks import overwrite_partitions
+from tradewind.workspace import settings
 
 FILE_BYTES = 128 << 20
+#: By default Spark lists many small partitions with a task for each.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class BatchTable:
@@ -38,7 +41,7 @@ class BatchTable:
 
     def _areas(self) -> list[dict]:
         versions = sorted(n for n in storage.names(f"{self.root}/versions") if n.endswith(".json"))
-        return json.loads(storage.read_text(f"{self.root}/versions/{versions[-1]}")) if versions else [{"path": "batches-first", "merged": False, "from": None}]
+        return json.loads(storage.read_text(f"{self.root}/versions/{versions[-1]}")) if versions else [{"path": "batches-first", "merged": False, "only": None}]
 
     def _publish(self, areas: list[dict]) -> None:
         following = len([n for n in storage.names(f"{self.root}/versions") if n.endswith(".json")])
@@ -49,14 +52,25 @@ class BatchTable:
 
     def write(self, rows: DataFrame) -> None:
         """Write whole batches; each replaces all earlier rows of its ``batch_id``. A batch without rows changes nothing."""
-        overwrite_partitions(rows.select(*self.schema.names), f"{self.root}/{self._areas()[-1]['path']}", ["batch_id"])
+        path = f"{self.root}/{self._areas()[-1]['path']}"
+        if storage.exists(path):
+            overwrite_partitions(rows.select(*self.schema.names), path, ["batch_id"])
+        else:  # nothing to replace, which saves a look at each partition
+            rows.select(*self.schema.names).write.partitionBy("batch_id").parquet(path)
+
+    def _own_batches(self, area: dict) -> list[int]:
+        """Numbers of the batches that have a partition in ``area``, from the names of its folders."""
+        if area["only"] is not None:
+            return [area["only"]]
+        return [int(n.removeprefix("batch_id=")) for n in storage.names(f"{self.root}/{area['path']}") if n.startswith("batch_id=")]
 
     def _area(self, area: dict) -> DataFrame | None:
         path = f"{self.root}/{area['path']}"
         if not storage.exists(path):
             return None
-        rows = self.spark.read.schema(self.schema).parquet(path)
-        return rows.where(F.col("batch_id") >= area["from"]) if area["from"] is not None else rows
+        reader = self.spark.read.schema(self.schema).option("basePath", path)
+        with settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(path if area["only"] is None else f"{path}/batch_id={area['only']}")
 
     def _rows(self, areas: list[dict]) -> DataFrame:
         found, newer = None, None
@@ -83,19 +97,19 @@ class BatchTable:
         """
         areas = self._areas()
         single = [a for a in areas if not a["merged"]]
-        latest = self._rows(areas).agg(F.max("batch_id").alias("b")).first()["b"]
-        own_files = self._rows(single)
-        if latest is None or own_files.where(F.col("batch_id") < latest).isEmpty():
+        own = [b for a in single for b in self._own_batches(a)]
+        latest = max(own, default=None)
+        if latest is None or min(own) == latest:
             return
-        tail = {"path": f"batches-{uuid.uuid4().hex}", "merged": False, "from": None}
+        tail = {"path": f"batches-{uuid.uuid4().hex}", "merged": False, "only": None}
         self._publish([*areas, tail])  # from now on batches are written to an area that is not merged here
-        merged = {"path": f"merged-{uuid.uuid4().hex}", "merged": True, "from": None}
+        merged = {"path": f"merged-{uuid.uuid4().hex}", "merged": True, "only": None}
         size = sum(storage.size(f"{self.root}/{a['path']}") for a in single)
-        rows = own_files.where(F.col("batch_id") < latest).select(*self.schema.names)
+        rows = self._rows(single).where(F.col("batch_id") < latest).select(*self.schema.names)
         files = max(1, math.ceil(size / file_bytes))
         spread = F.xxhash64(*[c for c in self.schema.names if c != "batch_id"])  # a large batch may fill several files
         rows.repartitionByRange(files, F.col("batch_id"), spread).sortWithinPartitions("batch_id").write.parquet(f"{self.root}/{merged['path']}")
-        still_open = [a | {"from": latest} for a in single if storage.exists(f"{self.root}/{a['path']}")]
+        still_open = [a | {"only": latest} for a in single if latest in self._own_batches(a)]
         self._publish([*[a for a in areas if a["merged"]], merged, *still_open, tail])
 
 
