@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tradewind.llm import exact_search, language_model, line_duplicates, mixing, near_duplicates, packing, personal_data, sharding, toxicity, tree_search
 
@@ -57,6 +58,44 @@ def test_every_token_is_packed_once(documents, texts):
     assert (room < 64).all()  # less than one sequence for each task
 
 
+def test_long_white_space_and_doubled_dots_are_read(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encode = packing.DocumentEncoder(vocabulary)
+    assert len(encode(" " * 1_000_000 + "end")) > 1
+    assert encode("a  b\n\n c").tolist() == Tokenizer.from_file(vocabulary.replace("tiktoken", "json")).encode("a  b\n\n c", add_special_tokens=False).ids
+    rows = [(1, "pages 10...20 and 1..2.3 or ...."), (2, None), (3, ""), (4, "10.0.0.1")]
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_ip, r.spans) for r in found} == {1: (0, ""), 2: (0, ""), 3: (0, ""), 4: (1, "ip:0:8")}
+
+
+def test_clauses_are_read_from_their_start():
+    grammar = toxicity.Grammar(("zorb",))
+    far, near = (f"you are never {'so ' * n}zorb" for n in (200, 1))
+    assert grammar.matcher()(far) == grammar.matcher()(near)
+
+
+def test_stages_keep_columns_with_any_name(spark, documents, tmp_path):
+    names = ["_row", "_own_row", "_slot", "_removed", "lines_removed"]
+    documents.withColumns({c: F.lit("kept") for c in names}).coalesce(1).write.parquet(f"{tmp_path}/t")
+    named = spark.read.parquet(f"{tmp_path}/t")
+    stages = [lambda d: line_duplicates.without_repeated_lines(d, "removed").drop("removed"), near_duplicates.without_near_duplicates, mixing.mixed_documents]
+    for stage in stages:
+        out = stage(named)
+        assert out.columns == named.columns and out.select(*names).distinct().count() == 1 and out.first()["_row"] == "kept"
+
+
+def test_no_source_vanishes_from_the_mix(spark, tmp_path):
+    rows = [(1, "\n".join(f"w{i} x" for i in range(5_000)), "en", "a", 1), (2, "short text " * 2_000, "en", "b", 1)]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/t")
+    table = spark.read.parquet(f"{tmp_path}/t")
+    taken = {r.doc_id: r.taken for r in mixing.words_taken(table).collect()}
+    mixed = mixing.mixed_documents(table).collect()
+    for doc_id, text, *_ in rows:
+        parts = [r for r in mixed if r.doc_id == doc_id]
+        assert parts and sum(len(r.text.split()) for r in parts) == taken[doc_id]
+        assert all(text.startswith(r.text) and (r.n_chars == len(r.text) or r.text == text) for r in parts)
+
+
 def test_personal_data_patterns():
     text = "to a.b@c.de, +1 (269) 555-3296 or 4524132264652876 at 10.0.0.255 not 10.0.0.256"
     found = [(personal_data.KINDS[k], text[s:e]) for s, k, e in personal_data.pattern_spans(text)[0]]

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradewind.functions.names import free_name
 from tradewind.sources.sinks import staged
 from tradewind.workspace import run_folder
 
@@ -146,14 +147,21 @@ def words_taken(documents: DataFrame) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix in its order, with the columns of ``documents``.
 
-    A document is repeated as often as the mix takes it. It is never cut: a
-    copy of which the mix takes less than half is left out. Documents without
-    words stay, once, at the end.
+    A document is repeated as often as the mix takes it. Where a source's target
+    ends within a document, the last copy is cut there, and its ``n_chars``, if
+    the table has it, follows. Documents without words stay, once, at the end.
     """
+    own, row, slot, taken, size = (free_name(documents.columns, c) for c in ("_own_row", "_row", "_slot", "_taken", "_size"))
     copies = (
-        mix(documents).groupBy("row", "copy").agg(F.sum("length").alias("taken"), F.first("size").alias("size"), F.min("slot").alias("slot"))
-        .where((F.col("size") == 0) | (2 * F.col("taken") >= F.col("size")) & (F.col("taken") > 0))
-        .select(F.col("row").alias("_row"), F.col("slot").alias("_slot"))
+        mix(documents).groupBy("row", "copy").agg(F.sum("length").alias(taken), F.first("size").alias(size), F.min("slot").alias(slot))
+        .where((F.col(size) == 0) | (F.col(taken) > 0))
+        .select(F.col("row").alias(row), taken, size, slot)
     )
-    rows = documents.withColumn("_own_row", row_number_of_input())
-    return rows.join(copies, F.col("_own_row") == F.col("_row")).orderBy(F.col("_slot").asc_nulls_last()).select(*[documents[c] for c in documents.columns])
+    words = F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
+    cut = F.col(taken) < F.col(size)
+    text = F.when(cut, F.array_join(F.slice(words, F.lit(1), F.col(taken).cast("int")), "")).otherwise(F.col("text"))
+    changed = {"text": text}
+    if "n_chars" in documents.columns:
+        changed["n_chars"] = F.when(cut, F.length(text).cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    rows = documents.withColumn(own, row_number_of_input()).join(copies, F.col(own) == F.col(row)).orderBy(F.col(slot).asc_nulls_last())
+    return rows.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in documents.columns])

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.names import free_name
 from tradewind.llm.components import connected_components
 from tradewind.llm.prefilter import drop_most_others
 from tradewind.llm.words import WordHasher, mix
@@ -213,16 +214,31 @@ def near_duplicate_components(texts: DataFrame, distinct: DataFrame, folder: str
 
 
 def _named_partners(members: DataFrame, classes: DataFrame, signs: DataFrame, partners: int) -> DataFrame:
-    """The pairs of ``_closest_elsewhere`` in all buckets whose members are in different classes."""
-    labelled = members.join(classes, F.col("row") == F.col("node"), "left").select("row", "bucket", "members", F.coalesce("component", "row").alias("component"))
-    unsettled = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    """The pairs of ``_closest_elsewhere`` in all buckets whose members are in different classes.
+
+    Members of a bucket's largest class, which may be thousands of copies, are
+    compared with those outside it only. So each makes one row for every
+    ``BLOCK`` outsiders, of which few buckets have more.
+    """
+    labelled = members.join(classes, F.col("row") == F.col("node"), "left").select("row", "bucket", F.coalesce("component", "row").alias("component"))
+    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members")
+    )
+    unsettled = sizes.where("members > largest.n").select(
+        "bucket",
+        F.col("largest.component").alias("main"),
+        F.ceil(F.col("largest.n") / BLOCK).cast("int").alias("main_blocks"),
+        F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).cast("int").alias("other_blocks"),
+    )
+    inside, place = F.col("component") == F.col("main"), F.xxhash64("row")
+    own = F.when(inside, F.pmod(place, F.col("main_blocks"))).otherwise(F.col("main_blocks") + F.pmod(place, F.col("other_blocks"))).cast("int")
+    from_block = F.when(inside, F.col("main_blocks")).otherwise(F.lit(0))
     tasks = max(1, members.count() // (8 * BLOCK))
     return (
         labelled.join(unsettled, "bucket").join(signs, "row")
-        .withColumn("own", F.pmod(F.xxhash64("row"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(from_block, F.col("main_blocks") + F.col("other_blocks") - 1)))
+        .select("row", "bucket", "component", "signature", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
         .groupBy(F.pmod(F.xxhash64("bucket", "first", "second"), F.lit(tasks)).alias("task"))
         .applyInArrow(lambda table: _closest_elsewhere(table, partners), "a long, b long, open long")
         .distinct()
@@ -257,5 +273,6 @@ def row_of_input() -> Column:
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each class, with the columns of ``documents``."""
-    dropped = duplicate_classes(documents).where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return documents.withColumn("_row", row_of_input()).join(dropped, "_row", "left_anti").select(*documents.columns)
+    row = free_name(documents.columns, "_row")
+    dropped = duplicate_classes(documents).where(~F.col("kept")).select(F.col("row").alias(row))
+    return documents.withColumn(row, row_of_input()).join(dropped, row, "left_anti").select(*documents.columns)

@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: The separator after each document, as an id of the vocabulary.
 END_OF_DOCUMENT = 0
@@ -42,6 +43,25 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+class DocumentEncoder:
+    """Token ids of whole texts, by the rank file ``vocabulary`` and, for texts that its engine refuses, by the tokenizer file beside it.
+
+    The engine gives up on very long runs of white space.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        self._fast = encoder(vocabulary).encode_to_numpy
+        self._other = f"{os.path.splitext(vocabulary)[0]}.json"
+        self._thorough: Tokenizer | None = None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self._fast(text, allowed_special="all").astype("<u4")
+        except ValueError:
+            self._thorough = self._thorough or Tokenizer.from_file(self._other)
+            return np.asarray(self._thorough.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 class OpenWindows:
     """Windows counted by remaining capacity, with a segment tree to find the tightest that fits."""
 
@@ -134,7 +154,7 @@ def pack_documents(documents: DataFrame, key: Column, text: Column, vocabulary:
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_to_numpy
+        encode = DocumentEncoder(vocabulary)
         end = np.asarray([END_OF_DOCUMENT], dtype="<u4").tobytes()
         sequences = (TaskContext.get().partitionId()) << 33
         keys: list[int | None] = []
@@ -157,7 +177,7 @@ def pack_documents(documents: DataFrame, key: Column, text: Column, vocabulary:
         for batch in batches:
             for k, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 keys.append(k)
-                ids.append(encode(text.as_py(), allowed_special="all").astype("<u4").tobytes() + end)
+                ids.append(encode(text.as_py()).tobytes() + end)
                 held += len(ids[-1]) // 4
                 if held >= BLOCK_TOKENS:
                     yield block()

@@ -204,7 +204,7 @@ def fit_field(texts: list[str]) -> SkipChainField:
     return SkipChainField(w[:f], (w[f : f + k] + w[f + k : f + 2 * k].T) / 2, (w[f + 2 * k :] + w[f + 2 * k :].T) / 2)
 
 
-_CHECKS = (lambda t: _DOMAIN.match(t, t.find("@") + 1) is not None and "@" in t, lambda t: t.count(".") == 3 and _is_ip(t), _is_card, _is_phone)
+_CHECKS = (lambda t: _DOMAIN.match(t, t.find("@") + 1) is not None and "@" in t, lambda t: _IP.fullmatch(t) is not None and _is_ip(t), _is_card, _is_phone)
 _ALLOWED = (re.compile(r"[A-Za-z0-9._%+@-]+"), re.compile(r"[0-9.]+"), re.compile(r"[0-9 -]+"), re.compile(r"[+(]?[ ().0-9-]+"))
 
 

@@ -99,7 +99,7 @@ class Grammar:
             found = dict.fromkeys(KINDS, 0)
             at = 0
             while m := hit.search(text, at):
-                start = max((e.end() for e in _CLAUSE_END.finditer(text, max(at, m.start() - 300), m.start())), default=max(at, m.start() - 300))
+                start = max((e.end() for e in _CLAUSE_END.finditer(text, at, m.start())), default=at)
                 stop = _CLAUSE_END.search(text, m.end())
                 at = stop.end() if stop else len(text)
                 states = (0, 0, 0)
