@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.functions.names import free_name
 from tradewind.llm import line_duplicates, mixing, near_duplicates, packing, toxicity
 from tradewind.sources.sinks import staged
 from tradewind.sources.tables import read_table
@@ -21,14 +22,15 @@ from tradewind.workspace import run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays below the threshold; the grammar is fitted on the table ``labels``."""
     grammar = toxicity.fit_grammar(*toxicity.labelled_sample(docs, read_table(spark, sf_dir, "labels")))
-    scored = toxicity.score_texts(docs, grammar, score="_toxicity")
-    return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    score = free_name(docs.columns, "_toxicity")
+    return toxicity.score_texts(docs, grammar, score=score).where(F.col(score) < toxicity.THRESHOLD).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that repeat earlier ones; those of which nothing is left go."""
-    cleaned = line_duplicates.without_repeated_lines(docs)
-    emptied = (F.col("lines_removed") > 0) & (F.length(F.trim("text")) == 0)
+    removed = free_name(docs.columns, "lines_removed")
+    cleaned = line_duplicates.without_repeated_lines(docs, removed)
+    emptied = (F.col(removed) > 0) & (F.length(F.trim("text")) == 0)
     return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
