@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import frames
 from tradewind.operators.currency import conversion_hops
-from tradewind.plans import detail_jobs
+from tradewind.operators.frame_audit import with_reason
+from tradewind.plans import detail_jobs, topic_jobs
 from tradewind.sources import storage
 from tradewind.sources.sinks import has_partitions
 
@@ -34,6 +35,30 @@ def test_a_line_is_exactly_one_json_value(spark):
     assert {r.value: r.ok for r in found} == cases
 
 
+def test_frames_may_repeat_a_key_or_hold_any_text(spark):
+    cases = {
+        '{"data":null,"type":"a","type":"b"}': None, '{"data":[{"p":"x","p":1}],"type":"end-of-landed-line"}': None,
+        '{"data":[{"p":1,"p":"x"}],"type":null}': "bad_type", '{"data":null}': "missing_type",
+    }  # made up for the test
+    lines = spark.createDataFrame([(c,) for c in cases], "value string")
+    assert {r.value: r.reason for r in with_reason(lines).select("value", "reason").collect()} == cases
+
+
+def test_written_partitions_follow_a_shrinking_table(spark, sf001, scratch):
+    for name, job, day in (("detail_history", detail_jobs.partition_detail_by_day, "trade_timestamp"), ("topic_records", topic_jobs.archive_topic_by_hour, "timestamp")):
+        table = os.path.join(scratch, f"{name}.parquet")
+        rows = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).orderBy(day).limit(50)
+        later = rows.withColumn(day, F.timestamp_add("DAY", F.lit(3), day))
+        if name == "detail_history":
+            later = later.withColumns({"uuid": F.concat("uuid", F.lit("x")), "batch_id": F.col("batch_id") + 10**6})
+        else:
+            later = later.withColumn("offset", F.col("offset") + 10**6)
+        rows.unionByName(later).write.parquet(table)
+        assert job(spark, scratch).count() == 100
+        rows.checkpoint().write.mode("overwrite").parquet(table)
+        assert job(spark, scratch).count() == 50
+
+
 def test_hops_have_no_limit_of_their_own(spark):
     chain = ["USD", *(f"C{i:02d}" for i in range(9))]
     edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a string, b string")

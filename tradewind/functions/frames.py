@@ -14,10 +14,17 @@ unknown fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from functools import wraps
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.schemas import TRADES_DDL
+from tradewind.workspace import settings
+
+Result = TypeVar("Result")
 
 NOT_JSON = "not_json"
 MISSING_DATA = "missing_data"
@@ -42,6 +49,20 @@ _TRADE = (
 CLEAN_FRAME_SCHEMA = rf"^OBJECT<data: (?:VOID|ARRAY<VOID>|ARRAY<{_TRADE}>), type: (?:STRING|VOID)>$"
 
 
+def keeping_last_keys(check: Callable[..., Result]) -> Callable[..., Result]:
+    """Let ``check``, whose first argument is a table of frames, accept objects that repeat a key: the last one counts.
+
+    Spark decides this by a session setting when the expressions of a DataFrame are resolved.
+    """
+
+    @wraps(check)
+    def checked(frames: DataFrame, *args, **options) -> Result:
+        with settings(frames.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+            return check(frames, *args, **options)
+
+    return checked
+
+
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

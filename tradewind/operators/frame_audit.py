@@ -9,6 +9,7 @@ from tradewind.functions import frames as J
 from tradewind.functions.timecols import utc_hour
 
 
+@J.keeping_last_keys
 def with_reason(frames: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed line) and ``reason`` (null when the frame is accepted)."""
     parsed = frames.withColumn("_v", J.parse("value"))
@@ -25,6 +26,7 @@ def accepted_envelopes(frames: DataFrame, keep: list[str]) -> DataFrame:
     return ok.select(*keep, J.envelope_data(F.col("_v")).alias("data"), J.envelope_type(F.col("_v")).alias("type"))
 
 
+@J.keeping_last_keys
 def duplicate_frames(frames: DataFrame) -> DataFrame:
     """Trade frames (data array with a non-null element) landed on more than one line."""
     v = J.parse("value")
@@ -44,6 +46,7 @@ def duplicate_frames(frames: DataFrame) -> DataFrame:
     )
 
 
+@J.keeping_last_keys
 def frame_file_health(frames: DataFrame) -> DataFrame:
     v = F.col("_v")
     is_obj = J.is_object(v)
@@ -67,6 +70,7 @@ def frame_file_health(frames: DataFrame) -> DataFrame:
     )
 
 
+@J.keeping_last_keys
 def feed_latency_hourly(frames: DataFrame, late_ms: int = 15000) -> DataFrame:
     """Lag from trade time to landing per UTC hour of landing, over frames whose data is an array."""
     v = J.parse("value")
@@ -91,6 +95,7 @@ def feed_latency_hourly(frames: DataFrame, late_ms: int = 15000) -> DataFrame:
     )
 
 
+@J.keeping_last_keys
 def bad_frame_files(frames: DataFrame) -> DataFrame:
     """Files holding at least one line that is not one complete JSON value, with the count of such lines."""
     v = J.parse("value")

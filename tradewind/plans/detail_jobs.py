@@ -17,7 +17,7 @@ from tradewind.schemas import with_field
 from tradewind.operators import activity, bars, currency, directory, signals, sketches, summary
 from tradewind.operators.replays import without_replays
 from tradewind.sources import tables as T
-from tradewind.sources.sinks import has_partitions, overwrite_partitions, read_back, staged
+from tradewind.sources.sinks import current_partitions, has_partitions, overwrite_partitions, read_back, staged
 from tradewind.functions.timecols import utc_date
 from tradewind.workspace import job_folder, run_folder
 
@@ -242,7 +242,8 @@ def partition_detail_by_day(spark: SparkSession, folder: str) -> DataFrame:
     target = job_folder(spark, "detail_by_day", folder)
     clean = _clean(spark, folder).withColumn("trade_date", utc_date("trade_timestamp"))
     overwrite_partitions(clean, target, ["trade_date"])
-    return read_back(spark, target, clean.schema).select(*clean.columns)
+    days = _detail(spark, folder).select(utc_date("trade_timestamp").alias("trade_date"))
+    return current_partitions(read_back(spark, target, clean.schema), days, ["trade_date"]).select(*clean.columns)
 
 
 def symbol_clusters(spark: SparkSession, folder: str) -> DataFrame:

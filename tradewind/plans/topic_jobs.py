@@ -13,11 +13,13 @@ from tradewind.operators import tickers, topic_audit, triggers
 from tradewind.operators.trades import conditions_json, explode_trades
 from tradewind.sources import tables as T
 from tradewind.sources import topic as topic_io
-from tradewind.sources.sinks import overwrite_partitions, read_back, staged
+from tradewind.sources.sinks import current_partitions, overwrite_partitions, read_back, staged
 from tradewind.workspace import job_folder, run_folder
 
 TRIGGER_SECONDS = 10
 WATERMARK_SECONDS = 15
+#: Files that an archived hour is spread over at most.
+ARCHIVE_FILES = 8
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +64,11 @@ def archive_topic_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Archive records unchanged under dt=yyyy-MM-dd/hour=H of broker time; re-runs replace those partitions."""
     target = job_folder(spark, "topic_archive", folder)
     records = _records(spark, folder).dropDuplicates(["topic", "partition", "offset"])
-    staged = records.withColumn("dt", utc_date("timestamp").cast("string")).withColumn("hour", utc_hour_of_day("timestamp"))
-    overwrite_partitions(staged, target, ["dt", "hour"])
-    return read_back(spark, target, staged.schema).select(*staged.columns)
+    dated = records.withColumn("dt", utc_date("timestamp").cast("string")).withColumn("hour", utc_hour_of_day("timestamp"))
+    # A few tasks per hour, so that not every task writes into every hour's folder.
+    spread = dated.repartition("dt", "hour", F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(ARCHIVE_FILES)))
+    overwrite_partitions(spread, target, ["dt", "hour"])
+    return current_partitions(read_back(spark, target, dated.schema), dated, ["dt", "hour"]).select(*dated.columns)
 
 
 def replay_topic_window(

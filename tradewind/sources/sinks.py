@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradewind.sources import storage
@@ -59,3 +62,10 @@ def staged(df: DataFrame, path: str) -> DataFrame:
 def has_partitions(path: str, column: str) -> bool:
     """True when a partitioned table folder holds at least one ``column=<value>`` partition."""
     return any(name.startswith(f"{column}=") for name in storage.names(path))
+
+
+def current_partitions(written: DataFrame, source: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of a partitioned table whose partition ``source`` still has; partitions that have left it stay on disk."""
+    present = source.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
+    same = reduce(and_, (written[c].eqNullSafe(present[f"_{c}"]) for c in columns))
+    return written.join(present, same, "left_semi")

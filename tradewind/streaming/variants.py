@@ -1,161 +1,15 @@
-"""Further streaming queries over the trade stream: windows, bars, price board, retries, late trades."""
+"""Further streaming queries over the trade stream: price board, record log, settled means on screen or in memory."""
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tradewind.sources import storage
 from tradewind.streaming.pipeline import _trigger, topic_source, trade_rows
 from tradewind.streaming.settings import StreamSettings
 from tradewind.streaming.sinks import BatchPartitionWriter
 
-# The state function below runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-WINDOW_BUCKETS = 32
-
-
-def _window_means(width_ms: int):
-    """State per symbol-hash bucket: (symbol, window start) -> (sum of notional, notional count, trades)."""
-
-    def run(key, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        acc = {}
-        if state.exists:
-            syms, starts, sums, ns, trades = state.get
-            acc = {(s, w): [a, b, c] for s, w, a, b, c in zip(syms, starts, sums, ns, trades)}
-        changed = set()
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for sym, t, pv in zip(pdf["symbol"].tolist(), pdf["_t"].tolist(), pdf["_pv"].tolist()):
-                    k = (sym, t - t % width_ms)
-                    a = acc.setdefault(k, [0.0, 0, 0])
-                    if pv is not None and pv == pv:
-                        a[0] += pv
-                        a[1] += 1
-                    a[2] += 1
-                    changed.add(k)
-        if changed:
-            rows = [(k[0], k[1], (acc[k][0] / acc[k][1]) if acc[k][1] else None, acc[k][2]) for k in sorted(changed, key=repr)]
-            yield pd.DataFrame(rows, columns=["symbol", "_start", "avg_notional", "trades"])
-        # A window whose end the watermark has passed can take no more trades.
-        acc = {k: v for k, v in acc.items() if k[1] + width_ms > wm}
-        if acc:
-            keys = list(acc)
-            state.update(([k[0] for k in keys], [k[1] for k in keys], [acc[k][0] for k in keys], [acc[k][1] for k in keys], [acc[k][2] for k in keys]))
-            state.setTimeoutTimestamp(min(k[1] for k in keys) + width_ms)
-        else:
-            state.remove()
-
-    return run
-
-
-def _trades_for_state(trades: DataFrame, delay: str) -> DataFrame:
-    return (
-        trades.withColumn("_t", F.floor(F.unix_micros("trade_timestamp") / 1000).cast("bigint"))
-        .withColumn("_key", F.pmod(F.xxhash64("symbol"), F.lit(WINDOW_BUCKETS)).cast("int"))
-        .withWatermark("trade_timestamp", delay)
-    )
-
-
-def window_avg_rows(trades: DataFrame, width: str = "15 seconds", delay: str = "15 seconds") -> DataFrame:
-    """Mean notional per symbol over tumbling windows of trade time; changed windows each batch.
-
-    Late trades are dropped by their own time (at or before the late-event
-    watermark), as the exact-timestamp summary does, rather than by window
-    end: ``applyInPandasWithState`` with an event-time timeout filters late
-    rows on the watermark column before they reach the state.
-    """
-    width_ms = int(width.split()[0]) * 1000
-    rows = _trades_for_state(
-        trades.filter(~F.col("null_element") & F.col("trade_timestamp").isNotNull()).select(
-            "symbol", "trade_timestamp", (F.col("price") * F.col("volume")).alias("_pv")
-        ),
-        delay,
-    )
-    out = rows.groupBy("_key").applyInPandasWithState(
-        _window_means(width_ms),
-        "symbol string, _start bigint, avg_notional double, trades bigint",
-        "syms array<string>, starts array<bigint>, sums array<double>, ns array<bigint>, trades array<bigint>",
-        "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return out.select("symbol", F.timestamp_millis("_start").alias("window_start"), "avg_notional", "trades")
-
-
-def _minute_bars(width_ms: int):
-    """State per symbol-hash bucket: (symbol, minute) -> open/close (time, price), high, low, volume, trades."""
-
-    def run(key, pdfs, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        acc = {}
-        if state.exists:
-            for row in zip(*state.get):
-                acc[(row[0], row[1])] = list(row[2:])
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for sym, t, p, v in zip(pdf["symbol"].tolist(), pdf["_t"].tolist(), pdf["price"].tolist(), pdf["volume"].tolist()):
-                    k = (sym, t - t % width_ms)
-                    vol = 0.0 if v is None or v != v else v
-                    a = acc.get(k)
-                    if a is None:
-                        acc[k] = [t, p, t, p, p, p, vol, 1]
-                        continue
-                    if (t, p) < (a[0], a[1]):
-                        a[0], a[1] = t, p
-                    if (t, p) > (a[2], a[3]):
-                        a[2], a[3] = t, p
-                    a[4] = max(a[4], p)
-                    a[5] = min(a[5], p)
-                    a[6] += vol
-                    a[7] += 1
-        closed = sorted((k for k in acc if k[1] + width_ms <= wm), key=repr)
-        if closed:
-            rows = [(k[0], k[1], acc[k][1], acc[k][4], acc[k][5], acc[k][3], acc[k][6], acc[k][7]) for k in closed]
-            yield pd.DataFrame(rows, columns=["symbol", "_minute", "open", "high", "low", "close", "volume", "trades"])
-        for k in closed:
-            del acc[k]
-        if acc:
-            keys = list(acc)
-            cols = list(zip(*[[k[0], k[1], *acc[k]] for k in keys]))
-            state.update(tuple(list(c) for c in cols))
-            state.setTimeoutTimestamp(min(k[1] for k in keys) + width_ms)
-        else:
-            state.remove()
-
-    return run
-
-
-def minute_bar_rows(trades: DataFrame, delay: str = "15 seconds") -> DataFrame:
-    """One-minute OHLCV bars per symbol, each emitted once when the watermark passes the minute's end.
-
-    Late trades are dropped by their own time, as in ``window_avg_rows``.
-    """
-    ts = "trade_timestamp"
-    rows = _trades_for_state(
-        trades.filter(~F.col("null_element") & F.col("symbol").isNotNull() & F.col(ts).isNotNull() & F.col("price").isNotNull()).select(
-            "symbol", ts, "price", "volume"
-        ),
-        delay,
-    )
-    out = rows.groupBy("_key").applyInPandasWithState(
-        _minute_bars(60_000),
-        "symbol string, _minute bigint, open double, high double, low double, close double, volume double, trades bigint",
-        "syms array<string>, minutes array<bigint>, open_t array<bigint>, open_p array<double>, close_t array<bigint>, "
-        "close_p array<double>, high array<double>, low array<double>, vol array<double>, n array<bigint>",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return out.select("symbol", F.timestamp_millis("_minute").alias("minute"), "open", "high", "low", "close", "volume", "trades")
-
 
 def latest_price_rows(trades: DataFrame) -> DataFrame:
     """Latest trade per symbol as streaming state (no watermark: a late trade with the largest time still wins)."""
@@ -179,16 +33,6 @@ def _start(df: DataFrame, settings: StreamSettings, name: str, mode: str, column
     return _trigger(w, settings, interval).start()
 
 
-def start_window_avg(spark: SparkSession, settings: StreamSettings, width: str = "15 seconds") -> StreamingQuery:
-    rows = window_avg_rows(trade_rows(topic_source(spark, settings, "window_avg")), width, settings.watermark_delay)
-    return _start(rows, settings, "window_avg", "update", rows.columns, settings.summary_trigger)
-
-
-def start_minute_bars(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
-    rows = minute_bar_rows(trade_rows(topic_source(spark, settings, "minute_bars")), settings.watermark_delay)
-    return _start(rows, settings, "minute_bars", "append", rows.columns, settings.summary_trigger)
-
-
 def start_latest_price(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
     rows = latest_price_rows(trade_rows(topic_source(spark, settings, "latest_price")))
     return _start(rows, settings, "latest_price", "update", rows.columns, settings.detail_trigger)
@@ -213,106 +57,3 @@ def start_summary_append(spark: SparkSession, settings: StreamSettings, sink: st
         "checkpointLocation", settings.checkpoint("summary_append")
     )
     return _trigger(w, settings, settings.summary_trigger).start()
-
-
-RETRY_BUCKETS = 64
-
-
-def _drop_retries(window_ms: int):
-    def run(key, pdfs, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        parts = [pdf for pdf in pdfs if len(pdf)]
-        if parts:
-            pdf = pd.concat(parts).sort_values("offset", kind="stable")
-            keep = []
-            for v, t in zip(pdf["value"].tolist(), pdf["_ms"].tolist()):
-                last = seen.get(v)
-                keep.append(last is None or t - last > window_ms)
-                seen[v] = t if last is None else max(last, t)
-            out = pdf[keep]
-            if len(out):
-                yield out[["topic", "partition", "offset", "timestamp"]]
-        if seen:
-            # Broker time never decreases within a partition, so copies older than
-            # the newest record by more than the window can no longer match.
-            newest = max(seen.values())
-            seen = {v: t for v, t in seen.items() if newest - t <= window_ms}
-            state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(int(newest) + window_ms)
-
-    return run
-
-
-def retry_free_records(records: DataFrame, window_seconds: int = 10) -> DataFrame:
-    """Drop records whose payload repeats a lower-offset record of the partition at most ``window_seconds`` earlier.
-
-    Records are grouped by (partition, payload hash bucket), so one state
-    call handles many payloads; the state of a bucket maps each payload seen
-    in the last window to its latest broker time, and expires once the
-    broker-time watermark passes the bucket's newest record by the window.
-    """
-    ms = window_seconds * 1000
-    keyed = (
-        records.withColumn("_ms", F.floor(F.unix_micros("timestamp") / 1000).cast("bigint"))
-        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(RETRY_BUCKETS)))
-        .withWatermark("timestamp", f"{window_seconds} seconds")
-    )
-    return keyed.groupBy("partition", "_bucket").applyInPandasWithState(
-        _drop_retries(ms),
-        "topic string, partition int, offset bigint, timestamp timestamp",
-        "payloads array<binary>, last_ms array<bigint>",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def start_retry_filter(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
-    rows = retry_free_records(topic_source(spark, settings, "retry_filter"))
-    return _start(rows, settings, "retry_free", "append", rows.columns, settings.detail_trigger)
-
-
-class LateTradeWriter:
-    """Side output of the summary's late-data rule: trades at or before the cutoff of their batch.
-
-    The cutoff of batch n is the largest trade time of batches 0 .. n-2 minus
-    the delay, the rule the summary's watermark applies. Per-batch maxima are
-    kept in a small table beside the side table, one row per batch.
-    """
-
-    def __init__(self, spark: SparkSession, settings: StreamSettings, delay_seconds: int = 15):
-        self.spark = spark
-        self.table = settings.path("tables", "late_trades")
-        self.maxima = settings.path("tables", "late_trades_batch_max")
-        self.delay_us = delay_seconds * 1_000_000
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        cutoff = None
-        if storage.exists(self.maxima):
-            prior = self.spark.read.parquet(self.maxima).filter(F.col("batch_id") <= batch_id - 2)
-            m = prior.agg(F.max("max_us").alias("m")).collect()[0]["m"]
-            cutoff = None if m is None else m - self.delay_us
-        mx = df.agg(F.max(F.unix_micros("trade_timestamp")).alias("m")).collect()[0]["m"]
-        self.spark.createDataFrame([(batch_id, mx)], "batch_id bigint, max_us bigint").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(self.maxima)
-        late = df.filter(F.lit(cutoff is not None) & (F.unix_micros("trade_timestamp") <= F.lit(cutoff if cutoff is not None else 0)))
-        late.select(
-            "partition", "offset", "position", "symbol", "trade_timestamp",
-            F.timestamp_micros(F.lit(cutoff if cutoff is not None else 0)).alias("cutoff"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.table)
-        df.unpersist()
-
-
-def start_late_trades(spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
-    """Run beside the summary with the same trigger, writing the trades its watermark drops."""
-    trades = trade_rows(topic_source(spark, settings, "late_trades"))
-    writer = LateTradeWriter(spark, settings, int(settings.watermark_delay.split()[0]))
-    w = trades.writeStream.queryName(f"late_trades_{settings.generation}").option(
-        "checkpointLocation", settings.checkpoint("late_trades")
-    ).foreachBatch(writer)
-    return _trigger(w, settings, settings.summary_trigger).start()
