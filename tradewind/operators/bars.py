@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.functions.timecols import MICROS_PER_MINUTE, utc_date, utc_hour, utc_minute
+from tradewind.functions.timecols import utc_date, utc_hour, utc_minute
 from tradewind.operators.trades import notional
 
 TS = "trade_timestamp"
@@ -63,34 +63,27 @@ def minute_bars(trades: DataFrame) -> DataFrame:
 def filled_minute_bars(trades: DataFrame) -> DataFrame:
     """Minute bars with every minute between a symbol's first and last bar present.
 
-    Each bar generates the quiet minutes up to the next bar of its symbol
-    (found with ``lead`` over the bars, which are at most one row per minute),
-    and those minutes repeat its close with zero volume.
+    Each bar generates its own minute and the quiet ones up to the next bar of
+    its symbol (found with ``lead`` over the bars, which are at most one row per
+    minute). The quiet minutes repeat its close with zero volume.
     """
-    bars = minute_bars(trades).select("symbol", "minute", "open", "high", "low", "close", "volume", "trades")
-    nxt = Window.partitionBy("symbol").orderBy("minute")
-    with_next = bars.withColumn("_next", F.lead("minute").over(nxt))
-    traded = bars.withColumn("filled", F.lit(False))
-    gaps = with_next.filter(
-        F.col("_next").isNotNull() & (F.unix_micros("_next") - F.unix_micros("minute") > MICROS_PER_MINUTE)
-    ).select(
+    bars = minute_bars(trades).withColumn("_next", F.lead("minute").over(Window.partitionBy("symbol").orderBy("minute")))
+    minute = F.expr("INTERVAL 1 MINUTE")
+    until = F.coalesce(F.col("_next") - minute, F.col("minute"))
+    every = bars.select("*", F.explode(F.sequence("minute", until, minute)).alias("_minute")).withColumn("filled", F.col("_minute") > F.col("minute"))
+
+    def quiet(value, column: str):
+        return F.when(F.col("filled"), value).otherwise(F.col(column)).alias(column)
+
+    return every.select(
         "symbol",
-        F.explode(
-            F.sequence(
-                F.col("minute") + F.expr("INTERVAL 1 MINUTE"),
-                F.col("_next") - F.expr("INTERVAL 1 MINUTE"),
-                F.expr("INTERVAL 1 MINUTE"),
-            )
-        ).alias("minute"),
-        F.col("close").alias("open"),
-        F.col("close").alias("high"),
-        F.col("close").alias("low"),
+        F.col("_minute").alias("minute"),
+        *[quiet(F.col("close"), c) for c in ("open", "high", "low")],
         "close",
-        F.lit(0.0).alias("volume"),
-        F.lit(0).cast("bigint").alias("trades"),
-        F.lit(True).alias("filled"),
+        quiet(F.lit(0.0), "volume"),
+        quiet(F.lit(0).cast("bigint"), "trades"),
+        "filled",
     )
-    return traded.unionByName(gaps)
 
 
 def vwap_daily(trades: DataFrame) -> DataFrame:
