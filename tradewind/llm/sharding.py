@@ -27,14 +27,23 @@ def _first_bits(column: str, width: int, bits: int | Column) -> Column:
     return F.call_function("shiftright", F.col(column), (F.lit(width) - bits).cast("int"))
 
 
-def _directory(rows: DataFrame, low: int, high: int, limit: int) -> DataFrame:
-    """For each entry of ``high`` bits the fewest bits, at least ``low``, whose bucket fits; null if none does."""
+def _directory(rows: DataFrame, low: int, high: int, limit: int, folder: str) -> DataFrame:
+    """For each entry of ``high`` bits the fewest bits, at least ``low``, whose bucket fits; null if none does.
+
+    Buckets of all depths are added up at once. Depths are then handed down bit
+    by bit: a bucket meets only its two halves, so no task ever holds more of the
+    directory than its share.
+    """
     entries = rows.groupBy(_first_bits("hash", HASH_BITS, high).alias("entry")).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
     depths = entries.select("entry", "bytes", "rows", F.explode(F.sequence(F.lit(low), F.lit(high))).alias("depth"))
-    bucket = _first_bits("entry", high, F.col("depth"))
-    buckets = depths.groupBy("depth", bucket.alias("bucket")).agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"), F.collect_list("entry").alias("entries"))
+    sums = depths.groupBy("depth", _first_bits("entry", high, F.col("depth")).alias("bucket")).agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
     fits = F.when((F.col("bytes") <= limit) | (F.col("rows") == 1), F.col("depth"))
-    return buckets.select(F.explode("entries").alias("entry"), fits.alias("depth")).groupBy("entry").agg(F.min("depth").alias("depth"))
+    buckets = staged(sums.select("depth", "bucket", fits.alias("own")), f"{folder}/buckets-{high}")
+    found = buckets.where(F.col("depth") == low).select("bucket", F.col("own").alias("found"))
+    for bits in range(low + 1, high + 1):
+        halves = buckets.where(F.col("depth") == bits).select("bucket", "own", F.shiftright("bucket", 1).alias("above"))
+        found = halves.join(found.withColumnRenamed("bucket", "above"), "above").select("bucket", F.coalesce("found", "own").alias("found"))
+    return found.select(F.col("bucket").alias("entry"), F.col("found").alias("depth"))
 
 
 def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
@@ -45,17 +54,17 @@ def assign_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     by their place, so they can be divided too. The input must read the same
     every time, as a written table does.
     """
-    spark = documents.sparkSession
+    folder = run_folder(documents.sparkSession, "sharding", "tables")
     place = F.monotonically_increasing_id()
     rows = staged(
         documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), F.call_function("shiftrightunsigned", F.xxhash64("doc_id", place), F.lit(64 - HASH_BITS)).alias("hash")),
-        f"{run_folder(spark, 'sharding', 'tables')}/sizes",
+        f"{folder}/sizes",
     )
     total = rows.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     low, high, done = 0, min(HASH_BITS, max(0, -(-total // limit)).bit_length() + SPARE_BITS), None
     left = rows
     while True:
-        directory = _directory(left, low, high, limit)
+        directory = staged(_directory(left, low, high, limit, folder), f"{folder}/directory-{high}")
         found = left.withColumn("entry", _first_bits("hash", HASH_BITS, high)).join(directory, "entry").drop("entry")
         fitting = found if high == HASH_BITS else found.where(F.col("depth").isNotNull())
         fitting = fitting.withColumn("depth", F.coalesce("depth", F.lit(high)))
