@@ -110,7 +110,7 @@ def test_repaired_conversations(spark):
         (2, 0, "user", "Hello.", "x"), (2, 0, "user", "Hello.", "x"), (2, 4, "user", "cut off", "x"),
         (3, None, None, None, "x"), (3, 2, "system", "Rules.", "x"),
         *long[:100], *long[101:],
-    ]
+    ]
     table = spark.createDataFrame(rows, SCHEMA)
     listed = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 9)], "conv_id bigint")
     edits = conversation_repair.repair_conversations(table)
