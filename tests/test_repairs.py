@@ -41,7 +41,7 @@ def test_repair_of_large_groups_and_of_a_sound_table(spark):
         return spark.range(n).select(
             F.lit(None).cast("string").alias("trade_conditions"), F.lit(price).alias("price"), F.lit("A").alias("symbol"), F.lit(None).cast("timestamp").alias("trade_timestamp"),
             F.lit(1.0).alias("volume"), F.expr("uuid()").alias("uuid"), F.current_timestamp().alias("ingest_timestamp"), F.lit(batch).cast("bigint").alias("batch_id"),
-        )
+        )
 
     detail = rows(30_000, 1.0, 1).unionByName(rows(10, 2.0, 2)).unionByName(rows(5, 3.0, 7)).checkpoint()
     sent = rows(12_345, 1.0, 0).unionByName(rows(25_010, 2.0, 0)).unionByName(rows(1, None, 0))
@@ -49,7 +49,7 @@ def test_repair_of_large_groups_and_of_a_sound_table(spark):
     table = table.checkpoint()
     assert {(r.price, r.restored, r["count"]) for r in table.groupBy("price", "restored").count().collect()} == {
         (1.0, False, 12_345), (2.0, False, 10), (2.0, True, 25_000), (None, True, 1),
-    }
+    }
     assert tuple(report.first()) == (25_001, 17_655 + 5)
     assert table.where("restored").select("batch_id").distinct().collect()[0][0] == 8
     again, nothing = repaired_detail(table.drop("restored"), sent)
@@ -89,7 +89,7 @@ def test_changelog_diff_names_each_kind_of_difference(spark):
     )
     assert {tuple(r) for r in changelog_diff(expected, stored).collect()} == {
         (2, "A", None, "changed", 3.0, 9.0), (2, "B", None, "lost", 4.0, None), (3, "B", None, "changed", None, 0.0), (4, "C", None, "added", None, 1.0),
-    }
+    }
 
 
 def test_restated_summary_is_right_and_stays_so(spark, run):

@@ -27,7 +27,7 @@ class FrameLandingWriter:
             "source_file", "value", "reason",
             F.when(F.col("reason").isNull(), J.envelope_data(F.col("_v"))).alias("data"),
             F.when(F.col("reason").isNull(), J.envelope_type(F.col("_v"))).alias("type"),
-        ).persist()
+        ).persist()
         try:
             rejected = checked.where(F.col("reason").isNotNull()).select("source_file", "value", "reason", F.lit(batch_id).cast("bigint").alias("batch_id"))
             overwrite_partitions(rejected, self.quarantine, ["batch_id"])
