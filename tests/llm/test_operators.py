@@ -151,6 +151,30 @@ def test_repeated_lines_equal_brute_force(documents, texts, nothing):
     assert line_duplicates.without_repeated_lines(nothing).count() == 0
 
 
+def test_similar_lines_share_a_part_and_others_seldom_do():
+    """Random word sets: each odd one is its neighbour with as many words changed as similarity allows, all have words in common with many."""
+    rng, sets = np.random.default_rng(5), []
+    for _ in range(1_500):
+        n = int(rng.integers(4, 150))
+        words = rng.choice(3_000, n, replace=False)
+        left_out = int(rng.integers(0, n // 5 + 1))
+        added = int((n - left_out) / line_duplicates.SIMILARITY + 1e-9) - n if rng.random() < 0.5 else 0
+        sets += [set(words.tolist()), set(words[left_out:].tolist()) | set(range(10_000, 10_000 + max(added, 0)))]
+    n = np.asarray([len(s) for s in sets])
+    words = np.concatenate([sorted(s) for s in sets])
+    level = np.where(words < 3_000, 20 + words % 20, 30).astype(np.uint8)
+    line, part = line_duplicates.rare_parts(np.repeat(np.arange(len(n)), n), line_duplicates.mix(words), level, n, 40)
+    parts, members = collections.defaultdict(set), collections.defaultdict(list)
+    for x, p in zip(line.tolist(), part.tolist()):
+        parts[x].add(p)
+        members[p].append(x)
+    similar = [(i, i + 1) for i in range(0, len(sets), 2) if sets[i] != sets[i + 1] and len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])]
+    assert len(similar) > 500 and all(parts[a] & parts[b] for a, b in similar)
+    met = {(a, b) for m in members.values() for a in m for b in m if a < b}
+    common_word = sum(bool(a & b) for a, b in zip(sets, sets[2:]))
+    assert common_word > len(sets) / 3 and len(met) < 0.02 * len(sets) ** 2 / 2
+
+
 def test_language_model_beats_word_counts_where_order_matters(spark, documents, nothing):
     pairs = spark.range(400).select("id", F.repeat(F.when(F.col("id") % 2 == 0, F.lit("a b ")).otherwise(F.lit("c d ")), 20).alias("text")).toDF("doc_id", "text")
     scored = language_model.scored_documents(pairs).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
