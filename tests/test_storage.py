@@ -10,7 +10,8 @@ from tradewind.operators.currency import conversion_hops
 from tradewind.operators.frame_audit import with_reason
 from tradewind.plans import detail_jobs, topic_jobs
 from tradewind.sources import storage
-from tradewind.sources.sinks import has_partitions
+from tradewind.sources.sinks import current_partitions, has_partitions
+from tradewind.workspace import settings
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
@@ -89,3 +90,13 @@ def test_clean_copy_keeps_trades_without_a_batch(spark, sf001, scratch):
     for _ in range(2):  # the second run finds the block unchanged
         kept = detail_jobs.dedupe_replayed_batches(spark, scratch).where("batch_id is null")
         assert {r.uuid for r in kept.collect()} == {r.uuid for r in without.collect()} != set()
+
+
+def test_rows_of_a_large_partition_are_not_gathered(spark, scratch):
+    rows = spark.range(100).withColumn("day", F.when(F.col("id") < 98, F.lit(1)).when(F.col("id") < 99, F.lit(2)))
+    rows.write.partitionBy("day").parquet(f"{scratch}/days")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as if the tables were too large for it
+        present = current_partitions(spark.read.parquet(f"{scratch}/days"), rows.where("id <> 98"), ["day"])
+        plan = present._jdf.queryExecution().executedPlan().toString()
+        assert present.count() == 99
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
