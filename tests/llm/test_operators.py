@@ -183,6 +183,16 @@ def test_language_model_beats_word_counts_where_order_matters(spark, documents,
     assert language_model.scored_documents(nothing).count() == 0
 
 
+def test_language_model_learns_from_every_place():
+    context, entry = np.arange(5_000) % 7, np.arange(5_000) % 11
+    tables = [np.full((11, language_model.DIMENSIONS + 1 + t), 0.1, dtype=np.float32) for t in (0, 1)]
+    learner = language_model.Learner(tables, np.bincount(entry), [0])
+    learner.learn(context, entry)
+    assert learner.met[0].tolist() == np.bincount(context, minlength=11).tolist()
+    drawn = language_model.NOISE_WORDS * -(-len(entry) // language_model.BATCH)
+    assert learner.met[1].sum() == len(entry) + drawn and (learner.met[1] >= np.bincount(entry)).all()
+
+
 def test_toxicity_learns_word_beginnings():
     texts = [f"text {i} zorb{'abcdefgh'[i % 8]} here" if i % 2 else f"text {i} nothing here" for i in range(80)]
     grammar = toxicity.fit_grammar(texts, [i % 2 for i in range(80)])

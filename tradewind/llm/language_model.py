@@ -1,17 +1,16 @@
 """Score texts with a log-bilinear neural language model.
 
 A word's probability given the text so far is the softmax of an inner product:
-the vector of the latest frequent word, transformed, times the vector of each
-candidate, plus its bias. The vectors are trained in numpy by noise-contrastive
-estimation on pairs drawn evenly from the whole training corpus. Batched matrix
-products then give each context's normaliser, so the log-probability of any pair
-is an inner product of two vectors.
-
-The model grows with the corpus: its vocabulary and the pairs it is trained on
-with the square root of the number of tokens, the steps of training with the
-fourth root. All words outside the vocabulary share one entry. A word behind it
-shares its probability by its count in the corpus, and a word never seen gets the
-share of one count.
+the vector of the latest frequent word times the vector of each candidate, plus
+its bias. The vectors are trained in numpy by noise-contrastive estimation on every
+place of the training corpus: tasks learn from the texts they hold, and their
+changes are averaged several times. Batched matrix products then give each
+context's normaliser, so the log-probability of any pair is an inner product of
+two vectors.
+
+The model's vocabulary grows with the square root of the number of tokens. All
+words outside it share one entry. A word behind it shares its probability by its
+count in the corpus, and a word never seen gets the share of one count.
 
 Word counts cover the whole corpus. Words with at least one in
 ``FREQUENT`` of all tokens (so at most ``FREQUENT`` words) are sent to all
@@ -34,16 +33,20 @@ from tradewind.llm.words import WordHasher, mix
 from tradewind.sources.sinks import staged
 from tradewind.workspace import run_folder
 
-#: Words of the model and training pairs for each square root of a token.
-VOCABULARY, PAIRS = 2, 300
+#: Words of the model for each square root of a token.
+VOCABULARY = 2
 FREQUENT = 400_000
 #: Entries of the model's vocabulary: the end of a text, any word outside it, then the frequent words.
 END, OTHER = 0, 1
 #: The end of a text as a token of the count table.
 END_HASH = np.uint64(0x454E44)
-DIMENSIONS, NOISE_WORDS, BATCH = 16, 64, 2_048
-#: Steps of training for each fourth root of a token.
-STEPS = 60
+DIMENSIONS, NOISE_WORDS, BATCH, RATE = 16, 32, 512, 0.1
+#: Training ends after so many turns, and shows at least so many places.
+TURNS, LEAST_PLACES = 8, 4_000_000
+#: Square roots of a token for each task that learns. What the tasks report then grows no faster than the corpus.
+ROOTS_PER_TASK = 600
+#: Parts of one in which tasks report changes of the model.
+FRACTIONS = 2.0**20
 
 
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
@@ -105,29 +108,6 @@ class FrequentWords:
         return entries, np.where(before == OTHER, END, before), at, known
 
 
-def drawn_pairs(texts: DataFrame, frequent: FrequentWords, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts and the entries that follow them, at an even ``share`` of all places in a table's one text column.
-
-    Places are chosen by a hash of the pair's words and of its place in the batch of texts, so reruns choose the same.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(astuple(frequent))
-    limit = np.uint64(min(share, 1.0) * (2**64 - 2048))
-
-    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, frequent = WordHasher(), FrequentWords(*shared.value)
-        for batch in batches:
-            for _, words, per_text in hasher.chunks(batch.column(0)):
-                entries, before, _, _ = frequent.sequence(words, per_text)
-                seed = words.sum(dtype=np.uint64) if len(words) else np.uint64(0)
-                chosen = mix(np.arange(len(entries), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seed) <= limit
-                yield _table(context=before[chosen].astype(np.int32), entry=entries[chosen].astype(np.int32))
-
-    rows = texts.mapInArrow(drawn, "context int, entry int").toArrow()
-    context, entry = rows["context"].to_numpy(), rows["entry"].to_numpy()
-    order = np.lexsort((entry, context))  # tasks end in any order
-    return context[order], entry[order]
-
-
 @dataclass(frozen=True)
 class LogBilinearModel:
     """Natural-log probability of an entry after a context: ``ahead[context] @ word[entry] + bias[entry] - normaliser[context]``."""
@@ -141,42 +121,95 @@ class LogBilinearModel:
         return np.einsum("ij,ij->i", self.ahead[context], self.word[entry]) + self.bias[entry] - self.normaliser[context]
 
 
-def train_log_bilinear(pairs: tuple[np.ndarray, np.ndarray], counts: np.ndarray, steps: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The vectors ``ahead`` and ``word`` and the ``bias`` of each entry, from training pairs and the entries' counts.
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ``rows``, the sum of the ``values`` that belong to each, and how many there are."""
+    order = np.argsort(rows, kind="stable")
+    starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+    return rows[order[starts]], np.add.reduceat(values[order], starts), np.diff(starts, append=len(rows))
+
+
+class Learner:
+    """One task's copy of the model, which learns from places of texts by noise-contrastive estimation.
+
+    It learns to tell the entries that follow a context from entries drawn by
+    frequency, ``NOISE_WORDS`` for each ``BATCH`` of places. A row of ``tables`` holds
+    an entry's vector and, last, the length of its slopes so far, which shortens its
+    steps. The second table has the entry's bias before that.
+    """
 
-    Noise-contrastive estimation: the model learns to tell words that follow a
-    context from words drawn by frequency, ``NOISE_WORDS`` for each batch.
+    def __init__(self, tables: list[np.ndarray], counts: np.ndarray, seed: list[int]):
+        self.tables = [t.copy() for t in tables]
+        self.met = [np.zeros(len(t)) for t in tables]
+        noise = (counts + 1) / (counts.sum() + len(counts))
+        self.cumulated = np.cumsum(noise)
+        self.offset = np.log(NOISE_WORDS * noise).astype(np.float32)
+        self.rng = np.random.default_rng(seed)
+
+    def learn(self, context: np.ndarray, entry: np.ndarray) -> None:
+        """Go over all places once, in random order."""
+        for own in np.array_split(self.rng.permutation(len(entry)), -(-len(entry) // BATCH)):
+            self._step(context[own], entry[own])
+
+    def _step(self, c: np.ndarray, w: np.ndarray) -> None:
+        drawn = np.searchsorted(self.cumulated, self.rng.random(NOISE_WORDS) * self.cumulated[-1]).clip(max=len(self.cumulated) - 1)
+        ahead = np.ones((len(c), DIMENSIONS + 1), dtype=np.float32)
+        ahead[:, :-1] = self.tables[0][c, :-1]
+        true, false = self.tables[1][w, :-1], self.tables[1][drawn, :-1]
+        missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", ahead, true) - self.offset[w]))[:, None]
+        taken = 1 / (1 + np.exp(self.offset[drawn] - ahead @ false.T))
+        self._move(0, c, (missed * true - taken @ false)[:, :-1])
+        self._move(1, np.concatenate([w, drawn]), np.concatenate([missed * ahead, -taken.T @ ahead]))
+
+    def _move(self, table: int, rows: np.ndarray, slopes: np.ndarray) -> None:
+        rows, slopes, n = _row_sums(rows, slopes)
+        own = self.tables[table]
+        length = np.sqrt(own[rows, -1] ** 2 + (slopes**2).mean(axis=1))
+        own[rows, -1] = length
+        own[rows, :-1] += RATE * slopes / (length[:, None] + 1e-6)
+        self.met[table][rows] += n
+
+    def changes(self, before: list[np.ndarray]) -> np.ndarray:
+        """How often each row was met, and its change times that, as whole numbers: their sum is the same in any order."""
+        parts = [np.column_stack([(now - old) * met[:, None], met]) for now, old, met in zip(self.tables, before, self.met, strict=True)]
+        return np.rint(np.column_stack(parts) * FRACTIONS).astype(np.int64)
+
+
+def train_log_bilinear(texts: DataFrame, frequent: FrequentWords, counts: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors ``ahead`` and ``word`` and the ``bias`` of each entry, learned from all places in a table's one text column.
+
+    In each of ``TURNS`` turns, every task starts from the same model and goes over its texts; each row of the
+    model then moves by the mean of the tasks' changes, weighted by how often they met it. A large corpus is
+    divided among the turns, so that each place is seen once. A small one is repeated up to ``LEAST_PLACES`` places.
     """
-    rng, size = np.random.default_rng(seed), len(counts)
-    noise = (counts + 1) / (counts.sum() + size)
-    cumulated = np.cumsum(noise)
-    context = rng.normal(0, 0.1, (size, DIMENSIONS))
-    transform = np.eye(DIMENSIONS)
-    word = rng.normal(0, 0.1, (size, DIMENSIONS))
-    bias = np.log(noise)
-    weights = [context, transform, word, bias]
-    first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for t in range(1, steps + 1 if len(pairs[0]) else 1):
-        chosen = rng.integers(len(pairs[0]), size=BATCH)
-        c, w = pairs[0][chosen], pairs[1][chosen]
-        drawn = np.searchsorted(cumulated, rng.random(NOISE_WORDS) * cumulated[-1]).clip(max=size - 1)
-        ahead = context[c] @ transform
-        true = 1 / (1 + np.exp((ahead * word[w]).sum(axis=1) + bias[w] - np.log(NOISE_WORDS * noise[w]))) / BATCH
-        false = -1 / (1 + np.exp(-(ahead @ word[drawn].T + bias[drawn] - np.log(NOISE_WORDS * noise[drawn])))) / BATCH
-        slopes = [np.zeros_like(x) for x in weights]
-        back = true[:, None] * word[w] + false @ word[drawn]
-        np.add.at(slopes[0], c, back @ transform.T)
-        slopes[1] += context[c].T @ back
-        np.add.at(slopes[2], w, true[:, None] * ahead)
-        np.add.at(slopes[2], drawn, false.T @ ahead)
-        np.add.at(slopes[3], w, true)
-        np.add.at(slopes[3], drawn, false.sum(axis=0))
-        rate = 0.02 * (1 - t / (steps + 1))
-        for x, g, m, v in zip(weights, slopes, first, second, strict=True):  # Adam
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            x += rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-9)
-    return context @ transform, word, bias
+    spark, rng, size, tokens = texts.sparkSession, np.random.default_rng(seed), len(counts), int(counts.sum())
+    tables = [rng.normal(0, 0.1, (size, DIMENSIONS + 1 + t)).astype(np.float32) for t in (0, 1)]
+    tables[0][:, -1] = tables[1][:, -1] = 0
+    tables[1][:, -2] = np.log((counts + 1) / (tokens + size))
+    views = max(1.0, LEAST_PLACES / max(tokens, 1))
+    parts = 2 ** int(np.log2(max(1.0, TURNS / views)))
+    repeats = max(1, round(views / TURNS))
+    tasks = max(1, round(tokens**0.5 / ROOTS_PER_TASK))
+    words = spark.sparkContext.broadcast((astuple(frequent), counts))
+    for turn in range(TURNS if tokens else 0):
+        shared = spark.sparkContext.broadcast(tables)
+
+        def learned(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            hasher, (known, counts) = WordHasher(), words.value
+            frequent, learner = FrequentWords(*known), Learner(shared.value, counts, [turn, TaskContext.get().partitionId()])
+            for batch in batches:
+                for _, hashes, per_text in hasher.chunks(batch.column(0)):
+                    entries, before, _, _ = frequent.sequence(hashes, per_text)
+                    for _ in range(repeats):
+                        learner.learn(before, entries)
+            yield _table(changes=[learner.changes(shared.value).tobytes()])
+
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == turn % parts)
+        changes = part.coalesce(tasks).mapInArrow(learned, "changes binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.int64))
+        total = changes.treeAggregate(np.int64(0), np.add, np.add, depth=3).reshape(size, -1) / FRACTIONS
+        for table, own in zip(tables, np.split(total, [DIMENSIONS + 2], axis=1), strict=True):
+            table += own[:, :-1] / np.maximum(own[:, -1:], 1)
+        shared.unpersist()
+    return tables[0][:, :-1], tables[1][:, :-2], tables[1][:, -2]
 
 
 def normalised(spark: SparkSession, ahead: np.ndarray, word: np.ndarray, bias: np.ndarray) -> LogBilinearModel:
@@ -218,8 +251,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     in_model = frequent.entries != OTHER
     of_entry = np.bincount(frequent.entries, frequent.counts, minlength=2)
     of_entry[OTHER] = total - of_entry.sum() + of_entry[OTHER]
-    pairs = drawn_pairs(corpus, frequent, PAIRS * total**0.5 / max(total, 1))
-    model = normalised(spark, *train_log_bilinear(pairs, of_entry, int(STEPS * total**0.25)))
+    model = normalised(spark, *train_log_bilinear(corpus, frequent, of_entry))
     #: Counts behind the entry for other words, smoothed by one for each word and for one unseen.
     others = (total - int(frequent.counts[in_model].sum())) + (distinct - int(in_model.sum())) + 1
     shared = spark.sparkContext.broadcast((astuple(frequent), astuple(model)))
