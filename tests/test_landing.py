@@ -6,10 +6,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tradewind.functions.avro_codec import encode_envelope
 from tradewind.plans import frame_jobs
 from tradewind.plans.warehouse import Warehouse, start_feed
+from tradewind.sources import topic as topic_io
 from tradewind.sources.landing import TopicLanding
 from tradewind.streaming import pipeline
+from tradewind.streaming.ingest import FrameLandingWriter
 from tradewind.streaming.settings import StreamSettings
 
 
@@ -95,3 +98,35 @@ def test_frames_reach_both_catalog_tables_once(spark, sf001, scratch, fmt):
     assert spark.table(warehouse.table("means")).select("symbol").distinct().collect() == listed.collect()
     quarantined = spark.read.parquet(settings.path("tables", "quarantine"))
     assert quarantined.count() == frame_jobs.reject_bad_frames(spark, sf001).count()
+
+
+def _made_up_frames(spark, n):
+    """Trade frames made up for these tests; every tenth line is broken on purpose."""
+    frame = F.format_string('{"data":[{"c":null,"p":1.5,"s":"A","t":%d,"v":2.0}],"type":"trade"}', "id")
+    return spark.range(n, numPartitions=3).select("id", F.lit("made-up").alias("source_file"), F.when(F.col("id") % 10 == 0, "{broken").otherwise(frame).alias("value"))
+
+
+def test_each_landed_frame_is_encoded_once(spark, scratch, monkeypatch):
+    frames = _made_up_frames(spark, 300)
+    encoded = spark.sparkContext.accumulator(0)
+
+    def encode(envelope):
+        encoded.add(1)
+        return encode_envelope(None if envelope.data is None else [e and e.asDict() for e in envelope.data], envelope.type)
+
+    monkeypatch.setattr(topic_io, "to_avro_envelope", lambda envelope, session: F.udf(encode, "binary")(envelope))
+    FrameLandingWriter(TopicLanding(spark, os.path.join(scratch, "topic"), "t"), os.path.join(scratch, "quarantine"))(frames.select("source_file", "value"), 0)
+    rejected = spark.read.parquet(os.path.join(scratch, "quarantine")).count()
+    assert (rejected, spark.read.parquet(os.path.join(scratch, "topic")).count()) == (30, 270)
+    assert encoded.value == 300
+
+
+def test_many_landed_files_are_listed_by_few_tasks(spark, scratch):
+    files, folders = os.path.join(scratch, "frames"), 10 * spark.sparkContext.defaultParallelism
+    _made_up_frames(spark, folders).select("value", F.col("id").alias("part")).repartition(1).write.partitionBy("part").text(files)
+    settings = StreamSettings(root=os.path.join(scratch, "job"), topic_path=os.path.join(scratch, "topic"), available_now=True, shuffle_partitions=2)
+    queries = start_feed(spark, settings, Warehouse("many_files"), files)
+    pipeline.run_to_completion(queries)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(queries[0].runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < folders

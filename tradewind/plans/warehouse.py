@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 from tradewind.operators.trades import conditions_json, conditions_variant
 from tradewind.sources import storage
 from tradewind.schemas import TOPIC
+from tradewind.sources.frames import listing_settings
 from tradewind.sources.sinks import create_namespace, create_table
 from tradewind.streaming import pipeline
 from tradewind.streaming.ingest import start_frame_landing
 from tradewind.streaming.settings import StreamSettings
 from tradewind.streaming.sinks import CatalogTableWriter
+from tradewind.workspace import settings as session_settings
 
 DETAIL_DDL = "trade_conditions {conditions}, price double, symbol string, trade_timestamp timestamp, volume double, uuid string, ingest_timestamp timestamp, batch_id bigint"
 SUMMARY_DDL = "symbol string, trade_timestamp timestamp, price_volume_multiply double, uuid string, ingest_timestamp timestamp, batch_id bigint"
@@ -70,9 +72,10 @@ def start_feed(spark: SparkSession, settings: StreamSettings, warehouse: Warehou
     warehouse.create(spark, settings)
     settings.conditions = conditions_variant if warehouse.semi_structured else conditions_json
     settings.sinks = {"detail": CatalogTableWriter(warehouse.table(warehouse.detail)), "summary": CatalogTableWriter(warehouse.table(warehouse.summary))}
-    frames = start_frame_landing(spark, settings, frames_path, topic)
-    if settings.available_now:
-        frames.awaitTermination()
+    with session_settings(spark, listing_settings(spark)):
+        frames = start_frame_landing(spark, settings, frames_path, topic)
+        if settings.available_now:
+            frames.awaitTermination()
     if not storage.exists(settings.topic_path):  # the topic must exist before it can be read as a stream
         spark.createDataFrame([], StructType(TOPIC.fields)).write.mode("append").parquet(settings.topic_path)
     return [frames, *pipeline.start_both(spark, settings)]

@@ -25,3 +25,8 @@ def read_frame_stream(spark: SparkSession, path: str, max_files: int | None = No
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return _with_file(reader.load(path))
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings for reading thousands of small files: a few tasks for each core list them, not one task for each path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(4 * spark.sparkContext.defaultParallelism)}

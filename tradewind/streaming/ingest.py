@@ -23,15 +23,17 @@ class FrameLandingWriter:
         self.quarantine = quarantine
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        checked = with_reason(lines).select(
-            "source_file", "value", "reason",
+        parsed = with_reason(lines).select(
+            "source_file", F.col("value").alias("line"), "reason",
             F.when(F.col("reason").isNull(), J.envelope_data(F.col("_v"))).alias("data"),
             F.when(F.col("reason").isNull(), J.envelope_type(F.col("_v"))).alias("type"),
-        ).persist()
+        )
+        # Numbering reads its rows more than once, so they are kept with their encoded values.
+        checked = topic_io.encode(parsed, ["source_file", "line", "reason"]).persist()
         try:
-            rejected = checked.where(F.col("reason").isNotNull()).select("source_file", "value", "reason", F.lit(batch_id).cast("bigint").alias("batch_id"))
+            rejected = checked.where(F.col("reason").isNotNull()).select("source_file", F.col("line").alias("value"), "reason", F.lit(batch_id).cast("bigint").alias("batch_id"))
             overwrite_partitions(rejected, self.quarantine, ["batch_id"])
-            accepted = topic_io.encode(checked.where(F.col("reason").isNull()), ["source_file"])
+            accepted = checked.where(F.col("reason").isNull()).select("source_file", "value")
             self.landing.land(batch_id, accepted, ["source_file", "value"])
         finally:
             checked.unpersist()
