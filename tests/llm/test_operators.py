@@ -134,6 +134,19 @@ def test_partners_beyond_the_closest_are_tried(spark, tmp_path, monkeypatch):
     assert {r.node: r.component for r in found} == dict.fromkeys(range(5), 0)
 
 
+def test_a_large_bucket_is_compared_twice_at_most(spark, tmp_path, monkeypatch):
+    """A text whose made-up signature equals those of seventy near copies, although it resembles none of them."""
+    texts = [" ".join(f"x{i}" if i == edit else f"w{i}" for i in range(90)) for edit in range(70)] + ["quite another text"]
+    signed = spark.createDataFrame([(i, bytearray(near_duplicates.REGISTERS), [7]) for i in range(len(texts))], "row long, signature binary, buckets array<long>")
+    table = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    compare, rounds = near_duplicates._named_partners, []
+    monkeypatch.setattr(near_duplicates, "sign_texts", lambda _: signed)
+    monkeypatch.setattr(near_duplicates, "_named_partners", lambda *given: rounds.append(given) or compare(*given))
+    found = near_duplicates.near_duplicate_components(table, table.select("row"), str(tmp_path)).collect()
+    assert {r.node: r.component for r in found} == dict.fromkeys(range(70), 0)
+    assert len(rounds) == 2
+
+
 def test_repeated_lines_equal_brute_force(documents, texts, nothing):
     seen, expected = [], {}
     for i in [r.doc_id for r in documents.select("doc_id").collect()]:

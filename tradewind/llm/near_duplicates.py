@@ -10,15 +10,15 @@ documents agree in a register with the probability of their similarity.
 Documents that agree in a band of registers meet in a bucket. Large buckets are
 not expanded into pairs. First each member is compared with the bucket's hub,
 the member whose buckets are fullest, and linked documents form classes. Then
-members of different classes are compared by their signatures, block by block,
-and each member names its closest partner in every other class. All links are
-verified on the exact shingle counts. Where classes stay apart although members
-have further partners, each names more of them in the next round, until none is
-left.
+members outside the bucket's largest class are compared with all others by their
+signatures, block by block, and each names its closest partner in every other
+class. All links are verified on the exact shingle counts. Where classes stay
+apart although members have further partners, a second round names all of those.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,10 +39,8 @@ BANDS, ROWS = 40, 4
 REGISTERS = 400
 #: Signatures of documents at ``SIMILARITY`` agree in a smaller share only four standard deviations below it.
 LEAST_AGREEMENT = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-#: Members of a bucket that are compared in one go.
-BLOCK = 512
-#: In each round a member names so many times more partners per class than in the one before.
-MORE_PARTNERS = 8
+#: Members of a bucket that are compared in one go: those outside its largest class, and those of that class.
+BLOCK, MAIN_BLOCK = 512, 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -145,20 +143,21 @@ def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((x == y).mean(axis=1), pa.float64())
 
 
-def _closest_elsewhere(members: pa.Table, partners: int) -> pa.Table:
-    """For each member of each block of a bucket, the closest ``partners`` in every other class whose signatures agree enough.
+def _closest_elsewhere(members: pa.Table, partners: float) -> pa.Table:
+    """For each member outside its bucket's largest class, the closest ``partners`` in every other class whose signatures agree enough.
 
     ``open`` is the pair's bucket if one of its members there has further partners, else null.
     """
     members = members.sort_by([(c, "ascending") for c in ("bucket", "first", "second", "row")])
     block, rows, classes = (np.stack([members.column(c).to_numpy() for c in names]) for names in (("bucket", "first", "second"), ("row",), ("component",)))
+    outside = members.column("outside").to_numpy()
     all_signs = np.frombuffer(b"".join(members.column("signature").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
     edges = np.flatnonzero(np.r_[True, (block[:, 1:] != block[:, :-1]).any(axis=0), True])
     found, buckets, is_open = [], [], []
     for start, end in zip(edges[:-1], edges[1:], strict=True):
         row, component, signs = rows[0, start:end], classes[0, start:end], all_signs[start:end]
         named, further = len(found), False
-        for i in range(len(row)):
+        for i in np.flatnonzero(outside[start:end]):
             agreement = (signs == signs[i]).mean(axis=1)
             near = np.flatnonzero((agreement >= LEAST_AGREEMENT) & (component != component[i]))
             near = near[np.lexsort((row[near], -agreement[near], component[near]))]
@@ -198,10 +197,11 @@ def near_duplicate_components(texts: DataFrame, distinct: DataFrame, folder: str
     classes = connected_components(links, f"{folder}/hub-classes")
 
     # A bucket of two has been compared already; in larger ones members of different classes are left to compare.
-    left, tested, partners = members.where("members > 2"), to_hubs, 1
-    while True:
-        step = f"{folder}/partners-{partners}"
-        named = staged(_named_partners(left, classes, signs, partners), f"{step}/named")
+    left, tested = members.where("members > 2"), to_hubs
+    for partners, step in ((1, f"{folder}/closest"), (math.inf, f"{folder}/others")):
+        labelled = left.join(classes, F.col("row") == F.col("node"), "left").select("row", "bucket", F.coalesce("component", "row").alias("component"))
+        labelled = staged(labelled, f"{step}/members")
+        named = staged(_named_partners(labelled, signs, partners), f"{step}/named")
         pairs = staged(named.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"), f"{step}/pairs")
         found = staged(_verified(pairs, texts), f"{step}/links")
         if not found.isEmpty():
@@ -209,36 +209,38 @@ def near_duplicate_components(texts: DataFrame, distinct: DataFrame, folder: str
             classes = connected_components(links, f"{step}/classes")
         still_open = named.where("open is not null").select(F.col("open").alias("bucket")).distinct()
         if still_open.isEmpty():
-            return classes
-        left, tested, partners = left.join(still_open, "bucket", "left_semi"), tested.unionByName(pairs), partners * MORE_PARTNERS
+            break
+        left, tested = labelled.select("row", "bucket").join(still_open, "bucket", "left_semi"), tested.unionByName(pairs)
+    return classes
 
 
-def _named_partners(members: DataFrame, classes: DataFrame, signs: DataFrame, partners: int) -> DataFrame:
-    """The pairs of ``_closest_elsewhere`` in all buckets whose members are in different classes.
+def _named_partners(labelled: DataFrame, signs: DataFrame, partners: float) -> DataFrame:
+    """The pairs of ``_closest_elsewhere`` in all buckets whose members (``row, bucket, component``) are in different classes.
 
     Members of a bucket's largest class, which may be thousands of copies, are
     compared with those outside it only. So each makes one row for every
-    ``BLOCK`` outsiders, of which few buckets have more.
+    ``BLOCK`` outsiders, of which few buckets have more. Outsiders of one block
+    meet each other where they meet the largest class.
     """
-    labelled = members.join(classes, F.col("row") == F.col("node"), "left").select("row", "bucket", F.coalesce("component", "row").alias("component"))
     sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("members")
     )
     unsettled = sizes.where("members > largest.n").select(
         "bucket",
         F.col("largest.component").alias("main"),
-        F.ceil(F.col("largest.n") / BLOCK).cast("int").alias("main_blocks"),
+        F.ceil(F.col("largest.n") / MAIN_BLOCK).cast("int").alias("main_blocks"),
         F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).cast("int").alias("other_blocks"),
     )
-    inside, place = F.col("component") == F.col("main"), F.xxhash64("row")
-    own = F.when(inside, F.pmod(place, F.col("main_blocks"))).otherwise(F.col("main_blocks") + F.pmod(place, F.col("other_blocks"))).cast("int")
-    from_block = F.when(inside, F.col("main_blocks")).otherwise(F.lit(0))
-    tasks = max(1, members.count() // (8 * BLOCK))
+    outside, place = F.col("component") != F.col("main"), F.xxhash64("row")
+    own = F.when(outside, F.col("main_blocks") + F.pmod(place, F.col("other_blocks"))).otherwise(F.pmod(place, F.col("main_blocks"))).cast("int")
+    from_block = F.when(outside, F.lit(0)).otherwise(F.col("main_blocks"))
+    others = F.array_remove(F.sequence(from_block, F.col("main_blocks") + F.col("other_blocks") - 1), F.col("own"))
+    tasks = max(1, labelled.count() // (8 * BLOCK))
     return (
         labelled.join(unsettled, "bucket").join(signs, "row")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(from_block, F.col("main_blocks") + F.col("other_blocks") - 1)))
-        .select("row", "bucket", "component", "signature", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
+        .withColumns({"own": own, "outside": outside})
+        .withColumn("other", F.explode(others))
+        .select("row", "bucket", "component", "outside", "signature", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"))
         .groupBy(F.pmod(F.xxhash64("bucket", "first", "second"), F.lit(tasks)).alias("task"))
         .applyInArrow(lambda table: _closest_elsewhere(table, partners), "a long, b long, open long")
         .distinct()
